@@ -121,6 +121,15 @@ def _person_name() -> Rule:
                 list_keys=lambda c: {"n": (tx.norm(c), ("nombre", "domicilios"))}, audit=audit)
 
 
+def _person_name_draft() -> Rule:
+    def result(c, ctx):
+        hit = ctx.hit("n", "domicilios").isNotNull()
+        return F.when(hit | is_company(c), F.lit(None)).otherwise(c)
+
+    return Rule(name="person_name_draft", dtype="string", result=result,
+                list_keys=lambda c: {"n": (tx.norm(c), ("domicilios",))})
+
+
 def _code_rule(catalog: str) -> Rule:
     """Code typed as a number or as a name: integer-looking text loses its
     decimals; list hits give NULL; a catalog name gives its code; other text
@@ -200,6 +209,7 @@ RULES: dict[str, Rule] = {
     "country": _country(),
     "currency": _currency(),
     "person_name": _person_name(),
+    "person_name_draft": _person_name_draft(),
     "company": _list_only("razon_social"),
     "address_name": _list_only("domicilios"),
     "free_text": _list_only("domicilios", skip=tx.is_nonzero_integer),

@@ -64,6 +64,39 @@ COMBINED_EXCLUDED = [
 ]
 
 
+def _award_unpivot_sql(columns: list[str]) -> str:
+    casts = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in columns)
+    return (f"UNPIVOT (SELECT {casts} FROM procedimientos_adj) ON COLUMNS(*) "
+            "INTO NAME column_name VALUE value")
+
+
+# The award profile columns of the direct-award table as exported.
+_AWARD_TABLE_PROFILED = [c for c in AWARD_PROFILE_COLUMNS if c not in (
+    "caracter_procedimiento", "domicilio_fiscal_clave_localidad",
+    "domicilio_fiscal_nombre_municipio_delegacion", "domicilio_extranjero_pais",
+    "se_realizaron_convenios_modificatorios", "mecanismos_vigilancia_supervision")]
+
+# Frequency of every non-null value of every profiled award column.
+AWARD_VALUE_COUNTS_SQL = (
+    "SELECT column_name, value, count(*) AS frequency FROM ("
+    + _award_unpivot_sql(_AWARD_TABLE_PROFILED) + ") GROUP BY column_name, value")
+
+# Values ranked by frequency (descending), then value, within each column.
+AWARD_RANKED_VALUES_SQL = (
+    "SELECT column_name, value, frequency, CAST(row_number() OVER (PARTITION BY column_name "
+    "ORDER BY frequency DESC, value) AS INTEGER) AS rank FROM (" + AWARD_VALUE_COUNTS_SQL + ")")
+
+# Exact distinct non-null values per profiled award column.
+AWARD_DISTINCT_COUNTS_SQL = (
+    "SELECT column_name, count(*) AS distinct_values FROM (" + AWARD_VALUE_COUNTS_SQL
+    + ") GROUP BY column_name")
+
+# Filled cells per profiled award column.
+AWARD_FILLED_CELLS_SQL = (
+    "SELECT column_name, sum(frequency) AS total_frequency FROM (" + AWARD_VALUE_COUNTS_SQL
+    + ") GROUP BY column_name")
+
+
 def listed_present(df: DataFrame, listed: list[str]) -> list[str]:
     have = set(df.columns)
     return [c for c in listed if c in have]

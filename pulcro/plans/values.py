@@ -186,3 +186,41 @@ def strip_name_titles(spark, base):
 def flag_long_names(spark, base):
     vals = distinct_values(spark, base, AWARDS, "nombre_adjudicado")
     return vals.select("raw_value", tx.flag_long(tx.name_norm(F.col("raw_value"))).alias("flagged"))
+
+
+def clean_person_names_draft(spark, base):
+    """The earlier name cleaner: only the address reject list and the
+    company-suffix test apply, and surviving names keep their raw text."""
+    return rule_values(spark, base, "nombre_adjudicado", "person_name_draft", "clean_name")
+
+
+# Rows per raw fiscal year with the kept year, in DuckDB SQL.
+FISCAL_YEAR_ROWS_SQL = """
+SELECT ejercicio,
+       CASE WHEN ejercicio BETWEEN 2021 AND 2023 THEN ejercicio END AS clean_year,
+       count(*) AS rows
+FROM procedimientos_adj
+GROUP BY ejercicio
+"""
+
+# Integer-looking municipality codes without decimals or leading zeros.
+MUNICIPALITY_CODE_INTEGERS_SQL = r"""
+SELECT raw_value,
+       CASE WHEN regexp_full_match(raw_value, '[0-9]+(\.[0-9]+)?')
+            THEN CAST(CAST(regexp_extract(raw_value, '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR)
+            ELSE raw_value END AS integer_text
+FROM (SELECT DISTINCT domicilio_fiscal_clave_municipio AS raw_value
+      FROM procedimientos_adj WHERE domicilio_fiscal_clave_municipio IS NOT NULL)
+"""
+
+# Five-digit postal codes recovered from typed text.
+POSTAL_CODES_SQL = r"""
+SELECT raw_value,
+       CASE WHEN regexp_full_match(raw_value, '[0-9]+\.[0-9]+')
+                 AND length(replace(raw_value, '.', '')) = 5 THEN replace(raw_value, '.', '')
+            WHEN length(raw_value) = 5
+                 AND regexp_full_match(raw_value, '\s*[+-]?[0-9]+\s*') THEN raw_value
+       END AS postal_code
+FROM (SELECT DISTINCT domicilio_fiscal_codigo_postal AS raw_value
+      FROM procedimientos_adj WHERE domicilio_fiscal_codigo_postal IS NOT NULL)
+"""

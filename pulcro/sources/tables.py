@@ -176,3 +176,27 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a snapshot written by ``write_snapshot``."""
     path = spark.read.text(f"{target.rstrip('/')}/_CURRENT").first()[0]
     return spark.read.parquet(path)
+
+
+def load_catalogs_query(spark: SparkSession, base: str) -> DataFrame:
+    """The four catalogs as ``(catalog, clave, entry)``, ready to broadcast."""
+    return load_catalogs(spark, base)
+
+
+def load_reject_lists_query(spark: SparkSession, base: str) -> DataFrame:
+    """The reject lists as ``(lista, entry)``."""
+    return load_reject_lists(spark, base)
+
+
+def snapshot_award_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Copy the raw award table into a parquet snapshot with its declared
+    schema, check the written row count against the source and return the
+    snapshot. The source here is the exported table under ``base``; with a
+    live database use ``read_jdbc_table`` as the source instead."""
+    from pulcro.session import scratch_path
+
+    src = read_procurement(spark, base, AWARDS)
+    expected = src.count()
+    target = target or scratch_path(spark, "snapshot-procedimientos_adj")
+    write_snapshot(src, target, expected)
+    return read_snapshot(spark, target)
