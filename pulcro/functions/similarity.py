@@ -161,6 +161,46 @@ def partial(a: str, b: str) -> float:
     return 200.0 * l / den
 
 
+def partial_at_least(pairs: Sequence[tuple[str, str]], threshold: int) -> np.ndarray:
+    """``partial(a, b) >= threshold`` for each pair, deciding as many pairs
+    as possible without scoring windows.
+
+    A window is a substring of the longer string, so its LCS with the
+    shorter string ``s`` is at most ``L = LCS(s, t)``; a window of length
+    ``w`` scores at most ``200 * min(L, w) / (len s + w)``. Pairs where
+    ``s`` occurs in ``t`` score 100; pairs whose bound stays under the
+    threshold fail; only the rest have their windows scored.
+    """
+    n = len(pairs)
+    out = np.zeros(n, dtype=bool)
+    todo = []
+    for k, (a, b) in enumerate(pairs):
+        if not a or not b:
+            continue
+        s, t = (a, b) if len(a) <= len(b) else (b, a)
+        if s in t:
+            out[k] = True
+        else:
+            todo.append(k)
+    if not todo:
+        return out
+    full = lcs_lengths([pairs[k][0] for k in todo], [pairs[k][1] for k in todo])
+    survivors = []
+    for k, l in zip(todo, full):
+        a, b = pairs[k]
+        ls = min(len(a), len(b))
+        l = int(l)
+        # Best bound over window lengths w <= ls: w = ls, or w = l when l < ls.
+        bound_ok = 200 * l >= threshold * (2 * ls) or (l < ls and 200 * l >= threshold * (ls + l))
+        if bound_ok:
+            survivors.append(k)
+    if survivors:
+        best = partial_best([pairs[k] for k in survivors])
+        for k, (l, den) in zip(survivors, best):
+            out[k] = 200 * l >= threshold * den
+    return out
+
+
 # ---------------------------------------------------------- Spark wrappers
 
 @F.pandas_udf(T.LongType())
@@ -192,19 +232,13 @@ def keyword_partial_udf(keywords: Sequence[str], threshold: int):
 
     @F.pandas_udf(T.IntegerType())
     def first_keyword(v: pd.Series) -> pd.Series:
-        uniq = pd.unique(v.dropna())
+        uniq = list(pd.unique(v.dropna()))
         res: dict[str, int] = {}
-        if len(uniq):
-            pairs = [(k, u) for u in uniq for k in keys]
-            best = partial_best(pairs)
-            for i, u in enumerate(uniq):
-                hit = -1
-                for j in range(len(keys)):
-                    l, den = best[i * len(keys) + j]
-                    if 200 * l >= threshold * den:
-                        hit = j
-                        break
-                res[u] = hit
+        if uniq:
+            ok = partial_at_least([(k, u) for u in uniq for k in keys], threshold)
+            ok = ok.reshape(len(uniq), len(keys))
+            first = np.where(ok.any(axis=1), ok.argmax(axis=1), -1)
+            res = dict(zip(uniq, first.tolist()))
         return v.map(res).astype("Int32")
 
     return first_keyword
@@ -224,14 +258,11 @@ def catalog_partial_udf(entries: Sequence[str], threshold: int):
         uniq = [u for u in pd.unique(v.dropna()) if u]
         res: dict[str, str | None] = {}
         if uniq and cat:
-            best = partial_best([(u, e) for u in uniq for e in cat])
+            ok = partial_at_least([(u, e) for u in uniq for e in cat], threshold)
+            ok = ok.reshape(len(uniq), len(cat))
             for i, u in enumerate(uniq):
-                res[u] = None
-                for j, e in enumerate(cat):
-                    l, den = best[i * len(cat) + j]
-                    if 200 * l >= threshold * den:
-                        res[u] = e
-                        break
+                hits = np.nonzero(ok[i])[0]
+                res[u] = cat[hits[0]] if len(hits) else None
         return v.map(lambda x: res.get(x) if isinstance(x, str) else None)
 
     return best_entry

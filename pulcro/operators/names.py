@@ -41,7 +41,7 @@ def is_company(c: Column, threshold: int = 90) -> Column:
     ends = F.lit(False)
     for s in _SUFFIX_FORMS:
         ends = ends | w.endswith(s)
-    fuzzy = keyword_partial_udf(_SUFFIX_FORMS, threshold)(F.when(w != "", w)) >= 0
+    fuzzy = keyword_partial_udf(_SUFFIX_FORMS, threshold)(F.when(~ends & (w != ""), w)) >= 0
     return F.when(c.isNull(), F.lit(None)).when(w == "", F.lit(False)).otherwise(
         ends | F.coalesce(fuzzy, F.lit(False)))
 

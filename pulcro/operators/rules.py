@@ -71,6 +71,7 @@ class Rule:
     result: Callable[[Column, Ctx], Column]
     list_keys: Callable[[Column], dict] = field(default=lambda c: {})
     code_keys: Callable[[Column], dict] = field(default=lambda c: {})
+    plain_keys: Callable[[Column], dict] = field(default=lambda c: {})
     audit: Callable[[Column, Ctx], Column] | None = None
 
 
@@ -163,12 +164,13 @@ def _currency() -> Rule:
 
 def _catalog_rule(catalog: str) -> Rule:
     return Rule(name=f"catalog_{catalog}", dtype="string",
-                result=lambda c, ctx: catalog_match(tx.norm(c), ctx.entries(catalog)))
+                result=lambda c, ctx: catalog_match(ctx.key("n"), ctx.entries(catalog)),
+                plain_keys=lambda c: {"n": tx.norm(c)})
 
 
 def _country() -> Rule:
     def result(c, ctx):
-        n = tx.norm(c)
+        n = ctx.key("n")
         return (F.when(ctx.hit("n", "domicilios").isNotNull(), F.lit(None))
                 .when(n == "MX", F.lit("MEXICO"))
                 .otherwise(catalog_match(n, ctx.entries("paises"))))
@@ -226,6 +228,30 @@ def _code_lookup(lookups: Lookups, name: str) -> DataFrame:
     return code_map(lookups.catalog(name))
 
 
+# Lookups up to this many rows are attached as literal maps instead of joins.
+MAX_LITERAL_ROWS = 1000
+
+
+def _small_rows(df: DataFrame):
+    rows = df.limit(MAX_LITERAL_ROWS + 1).collect()
+    return rows if len(rows) <= MAX_LITERAL_ROWS else None
+
+
+def _map_value(key: Column, mapping: dict) -> Column:
+    if not mapping:
+        return F.lit(None).cast("string")
+    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
+    return F.when(key.isNotNull(), m[key])
+
+
+def _map_struct(key: Column, entry: dict, score: dict) -> Column:
+    if not entry:
+        return F.lit(None).cast("struct<entry:string,score:double>")
+    e = _map_value(key, entry)
+    sc = _map_value(key, {k: float(v) for k, v in score.items()}).cast("double")
+    return F.when(e.isNotNull(), F.struct(e.alias("entry"), sc.alias("score")))
+
+
 @dataclass
 class Prepared:
     """A DataFrame with every key, hit and code column a routing needs."""
@@ -262,6 +288,8 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
         for k, (expr, cat) in rule.code_keys(F.col(src)).items():
             adds[pre + k] = expr
             code_cols.append((pre + k, cat))
+        for k, expr in rule.plain_keys(F.col(src)).items():
+            adds[pre + k] = expr
     if adds:
         df = df.withColumns(adds)
     if list_cols:
@@ -271,14 +299,33 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
             k = df.select(F.col(name).alias("n")).where(F.length("n") > 0)
             keys = k if keys is None else keys.unionByName(k)
         hits = materialize(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists))
-        hits = broadcast_if_small(hits)
-        for name, ls in list_cols:
-            m = hits.select(F.col("n").alias(name),
-                            *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
-            df = df.join(m, name, "left")
+        small = _small_rows(hits)
+        if small is not None:
+            # Few values hit a list (placeholders, mostly): attach them as
+            # literal maps, so the clean stays one narrow projection.
+            for l in lists:
+                entry = {r["n"]: r[f"hit_{l}"]["entry"] for r in small if r[f"hit_{l}"] is not None}
+                score = {r["n"]: r[f"hit_{l}"]["score"] for r in small if r[f"hit_{l}"] is not None}
+                for name, ls in list_cols:
+                    if l in ls:
+                        adds2 = _map_struct(F.col(name), entry, score)
+                        df = df.withColumn(f"{name}__hit_{l}", adds2)
+        else:
+            hits = broadcast_if_small(hits)
+            for name, ls in list_cols:
+                m = hits.select(F.col("n").alias(name),
+                                *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
+                df = df.join(m, name, "left")
     for name, cat in code_cols:
-        m = broadcast_if_small(_code_lookup(lookups, cat))
-        df = df.join(m.select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")), name, "left")
+        lookup = _code_lookup(lookups, cat)
+        small = _small_rows(lookup)
+        if small is not None:
+            codes = {r["n"]: r["code"] for r in small}
+            df = df.withColumn(f"{name}__code", _map_value(F.col(name), codes))
+        else:
+            m = broadcast_if_small(lookup)
+            df = df.join(m.select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")),
+                         name, "left")
     return Prepared(df, resolved, lookups)
 
 
