@@ -83,13 +83,15 @@ def _audit(reason: str, lista: Column | str | None, hit: Column | None) -> Colum
                     entry.alias("entry"), score.alias("score"))
 
 
-def _list_only(lista: str, out: Callable[[Column], Column] = tx.norm,
+def _list_only(lista: str, out: Callable[[Column], Column] | None = None,
                skip: Callable[[Column], Column] | None = None) -> Rule:
     """Rules that NULL a cell when ``norm(v)`` hits ``lista``; survivors are
-    ``out(v)``. ``skip(v)`` true means NULL before the list is consulted."""
+    ``out(v)``, by default the key ``norm(v)`` itself. ``skip(v)`` true
+    means NULL before the list is consulted."""
 
     def result(c, ctx):
-        r = F.when(ctx.hit("n", lista).isNotNull(), F.lit(None)).otherwise(out(c))
+        kept = ctx.key("n") if out is None else out(c)
+        r = F.when(ctx.hit("n", lista).isNotNull(), F.lit(None)).otherwise(kept)
         return r if skip is None else F.when(skip(c), F.lit(None)).otherwise(r)
 
     def audit(c, ctx):
