@@ -34,13 +34,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("node", "u"), "u")
                   .select(F.col("v").alias("node"), "label"))
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jump = (new.alias("n").join(new.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-                .select(F.col("n.node").alias("node"),
-                        F.least(F.col("n.label"), F.col("p.label")).alias("label")))
+        new = materialize(labels.unionByName(spread).groupBy("node")
+                          .agg(F.min("label").alias("label")))
+        parent = new.select(F.col("node").alias("pnode"), F.col("label").alias("plabel"))
+        jump = (new.join(parent, new["label"] == parent["pnode"], "left")
+                .select("node", F.least(F.col("label"), F.col("plabel")).alias("label")))
         jump = materialize(jump)
-        changed = (jump.alias("a").join(labels.alias("b"), "node")
-                   .where(~F.col("a.label").eqNullSafe(F.col("b.label"))).limit(1).count())
+        old = labels.select("node", F.col("label").alias("old"))
+        changed = (jump.join(old, "node").where(~F.col("label").eqNullSafe(F.col("old")))
+                   .limit(1).count())
         labels = jump
         if changed == 0:
             break
