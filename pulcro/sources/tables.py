@@ -172,10 +172,22 @@ def write_snapshot(df: DataFrame, target: str, expected_rows: int | None = None)
     return version
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file, read through the Hadoop file system
+    (Spark's file sources skip names starting with an underscore)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a snapshot written by ``write_snapshot``."""
-    path = spark.read.text(f"{target.rstrip('/')}/_CURRENT").first()[0]
-    return spark.read.parquet(path)
+    return spark.read.parquet(read_marker(spark, f"{target.rstrip('/')}/_CURRENT"))
 
 
 def load_catalogs_query(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pulcro.plans.cleaning import audit_rows, cleaned, prepared
 from pulcro.plans.profiling import AWARD_PROFILE_COLUMNS
 from pulcro.plans.routing import AWARD
 from pulcro.session import scratch_path
-from pulcro.sources.tables import AWARDS, Lookups, declared, table_path
+from pulcro.sources.tables import AWARDS, Lookups, declared, read_marker, table_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,8 +72,9 @@ def committed_paths(spark: SparkSession, out: str) -> list[str]:
     root = jvm.org.apache.hadoop.fs.Path(f"{out}/_commits")
     if not fs.exists(root):
         return []
-    names = sorted(st.getPath().toString() for st in fs.listStatus(root))
-    return [r[0] for r in spark.read.text(names).collect()] if names else []
+    names = sorted(st.getPath().toString() for st in fs.listStatus(root)
+                   if not st.getPath().getName().startswith("."))
+    return [read_marker(spark, n) for n in names]
 
 
 def read_committed(spark: SparkSession, out: str, schema=None) -> DataFrame:
