@@ -296,10 +296,9 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
         df = df.withColumns(adds)
     if list_cols:
         lists = sorted({l for _, ls in list_cols for l in ls})
-        keys = None
-        for name, _ in list_cols:
-            k = df.select(F.col(name).alias("n")).where(F.length("n") > 0)
-            keys = k if keys is None else keys.unionByName(k)
+        # One scan: every list key of a row, exploded into one column.
+        keys = (df.select(F.explode(F.array(*[F.col(name) for name, _ in list_cols])).alias("n"))
+                .where(F.length("n") > 0))
         hits = materialize(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists))
         small = _small_rows(hits)
         if small is not None:

@@ -97,6 +97,13 @@ def load_reject_lists(spark: SparkSession, base: str) -> DataFrame:
             .distinct())
 
 
+def load_list_file(spark: SparkSession, path: str, lista: str) -> DataFrame:
+    """A reject list kept as a UTF-8 text file, one entry per line, in the
+    same ``(lista, entry)`` shape as ``load_reject_lists``."""
+    return (spark.read.text(path).select(F.lit(lista).alias("lista"), norm("value").alias("entry"))
+            .where(F.length("entry") >= 3).distinct())
+
+
 def load_currency_aliases(spark: SparkSession, base: str) -> DataFrame:
     """Normalized alias to currency code. An alias listed under both codes
     maps to MXN, which is tried first."""

@@ -53,3 +53,12 @@ def test_connected_components_match_union_find(spark):
     for members in comp.values():
         for x in members:
             assert got[x] == min(members)
+
+
+def test_list_file_reader(spark, tmp_path):
+    from pulcro.sources.tables import load_list_file
+    # Made-up list entries for the test, with repeats, case and short lines.
+    path = tmp_path / "lista.txt"
+    path.write_text("No aplica\nNO APLICA\nNA\nSin número\n\n", encoding="utf-8")
+    got = sorted(r["entry"] for r in load_list_file(spark, str(path), "domicilios").collect())
+    assert got == ["NO APLICA", "SIN NUMERO"]
