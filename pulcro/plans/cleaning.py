@@ -113,18 +113,41 @@ def award_correction_statements(spark, base):
 
 def latest_versions(rows: DataFrame, key: str = "id_procedimiento",
                     updated: str = "fecha_actualizacion",
-                    amount: str = "monto_contrato_con_impuestos") -> DataFrame:
+                    amount: str = "monto_contrato_con_impuestos",
+                    tiebreak: str | None = None) -> DataFrame:
     """One row per ``key``: the later ``updated`` wins (NULL oldest), then
-    the larger ``amount`` (NULL smallest); remaining ties are broken by a
-    hash of the whole row so the choice does not depend on input order."""
-    cols = [c for c in rows.columns if c != key]
-    rank = F.struct(F.col(updated), F.col(amount), F.xxhash64(*[F.col(c) for c in cols]).alias("h"))
+    the larger ``amount`` (NULL smallest); remaining ties go to the larger
+    ``tiebreak`` (by default a hash of the whole row) so the choice does not
+    depend on input order. Exact repeats collapse."""
+    cols = [c for c in rows.columns if c not in (key, tiebreak)]
+    h = F.col(tiebreak) if tiebreak else F.xxhash64(*[F.col(c) for c in cols])
+    rank = F.struct(F.col(updated), F.col(amount), h.alias("h"))
     best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("r"))
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+RAW_HASH = "__raw_hash"
+
+
+def curated_awards(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The curated award table (latest version per procedure), optionally
+    restricted to some cleaned ``columns``. Ties are broken by a hash of the
+    raw row, so restricting the columns never changes which version wins,
+    and rules for columns not asked for are never evaluated."""
+    p = prepared(spark, base, AWARD)
+    raw_cols = [c for c in read_procurement(spark, base, AWARD.table).columns]
+    outs = [o for o, _, _ in p.routing]
+    wanted = outs if columns is None else [c for c in outs if c in set(columns)]
+    needed = list(dict.fromkeys(wanted + ["fecha_actualizacion", "monto_contrato_con_impuestos"]))
+    exprs = dict(zip(outs, p.results()))
+    rows = p.df.select("id_procedimiento", *[exprs[c] for c in needed],
+                       F.xxhash64(*[F.col(c) for c in raw_cols]).alias(RAW_HASH))
+    cur = latest_versions(rows, tiebreak=RAW_HASH)
+    return cur.select("id_procedimiento", *wanted)
+
+
 def apply_award_corrections(spark, base):
-    return latest_versions(clean_award_table(spark, base))
+    return curated_awards(spark, base)
 
 
 def merge_into_curated(batch: DataFrame, curated: str, history: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulcro.operators import profile as pf
 from pulcro.operators.ranking import rank_within
-from pulcro.plans.cleaning import apply_award_corrections, clean_table, cleaned, prepared
+from pulcro.plans.cleaning import clean_table, curated_awards, prepared
 from pulcro.plans.routing import AWARD, COMBINED, TENDER
 from pulcro.sources.tables import AWARDS, COMBINED as COMBINED_TABLE, TENDERS, read_procurement
 from pulcro.session import broadcast_if_small
@@ -119,7 +119,7 @@ def _single_rfc(clean: DataFrame, rfc: str = "rfc_adjudicado") -> DataFrame:
 def supplier_totals_by_rfc(spark, base):
     """Contracts and amount per supplier tax id and currency over the
     curated awards; a row listing several ids counts for each."""
-    cur = apply_award_corrections(spark, base)
+    cur = curated_awards(spark, base, ["rfc_adjudicado", "tipo_moneda", "monto_contrato_con_impuestos"])
     rfc = F.explode_outer(F.split(F.col("rfc_adjudicado"), ", "))
     return (cur.select(rfc.alias("rfc"), F.col("tipo_moneda").alias("currency"),
                        F.col("monto_contrato_con_impuestos").alias("amount"))
@@ -180,7 +180,7 @@ def spend_by_entity_year(spark, base):
 
 def awards_by_month(spark, base):
     """Curated awards and amounts per contract month and currency."""
-    cur = apply_award_corrections(spark, base)
+    cur = curated_awards(spark, base, ["fecha_contrato", "tipo_moneda", "monto_contrato_con_impuestos"])
     month = F.trunc(F.col("fecha_contrato"), "month")
     return (cur.groupBy(month.alias("month"), F.col("tipo_moneda").alias("currency"))
             .agg(F.count(F.lit(1)).alias("awards"),
