@@ -19,19 +19,26 @@ from pulcro.sources.tables import Lookups, read_procurement
 
 
 def prepared(spark: SparkSession, base: str, fmt: Format, lookups: Lookups | None = None,
-             raw: DataFrame | None = None) -> Prepared:
+             raw: DataFrame | None = None, columns: list[str] | None = None) -> Prepared:
+    """The raw table with everything its routing needs attached. With
+    ``columns``, only those cleaned columns are routed, so list hits and
+    lookups for the others are never computed."""
     raw = raw if raw is not None else read_procurement(spark, base, fmt.table)
-    return prepare(raw, fmt.routing(raw), lookups or Lookups(spark, base))
+    routing = fmt.routing(raw)
+    if columns is not None:
+        routing = [r for r in routing if r[0] in set(columns)]
+    return prepare(raw, routing, lookups or Lookups(spark, base))
 
 
 def cleaned(p: Prepared, fmt: Format) -> DataFrame:
     return p.df.select(*[F.col(k) for k in fmt.keys], *p.results())
 
 
-def clean_table(spark: SparkSession, base: str, fmt: Format, raw: DataFrame | None = None) -> DataFrame:
+def clean_table(spark: SparkSession, base: str, fmt: Format, raw: DataFrame | None = None,
+                columns: list[str] | None = None) -> DataFrame:
     """The cleaned rows of one format: key columns, then every routed column
-    under its input name, in routing order."""
-    return cleaned(prepared(spark, base, fmt, raw=raw), fmt)
+    (or only ``columns``) under its input name, in routing order."""
+    return cleaned(prepared(spark, base, fmt, raw=raw, columns=columns), fmt)
 
 
 def clean_award_table(spark, base):
@@ -134,11 +141,13 @@ def curated_awards(spark: SparkSession, base: str, columns: list[str] | None = N
     restricted to some cleaned ``columns``. Ties are broken by a hash of the
     raw row, so restricting the columns never changes which version wins,
     and rules for columns not asked for are never evaluated."""
-    p = prepared(spark, base, AWARD)
+    ranking = ["fecha_actualizacion", "monto_contrato_con_impuestos"]
+    p = prepared(spark, base, AWARD,
+                 columns=None if columns is None else list(columns) + ranking)
     raw_cols = [c for c in read_procurement(spark, base, AWARD.table).columns]
     outs = [o for o, _, _ in p.routing]
     wanted = outs if columns is None else [c for c in outs if c in set(columns)]
-    needed = list(dict.fromkeys(wanted + ["fecha_actualizacion", "monto_contrato_con_impuestos"]))
+    needed = list(dict.fromkeys(wanted + ranking))
     exprs = dict(zip(outs, p.results()))
     rows = p.df.select("id_procedimiento", *[exprs[c] for c in needed],
                        F.xxhash64(*[F.col(c) for c in raw_cols]).alias(RAW_HASH))

@@ -129,7 +129,8 @@ def supplier_totals_by_rfc(spark, base):
 
 def rfc_name_conflicts(spark, base):
     """Tax ids used with two or more cleaned company names."""
-    clean = _single_rfc(clean_table(spark, base, AWARD))
+    clean = _single_rfc(clean_table(spark, base, AWARD,
+                                    columns=["rfc_adjudicado", "razon_social_adjudicado"]))
     named = clean.where(F.col("razon_social_adjudicado").isNotNull()
                         & (F.col("razon_social_adjudicado") != ""))
     pairs = (named.groupBy(F.col("rfc_adjudicado").alias("rfc"),
@@ -144,7 +145,9 @@ def rfc_name_conflicts(spark, base):
 def supplier_master(spark, base):
     """One record per single tax id: most used cleaned name, first and last
     contract date and row count."""
-    clean = _single_rfc(clean_table(spark, base, AWARD)).select(
+    clean = _single_rfc(clean_table(
+        spark, base, AWARD,
+        columns=["rfc_adjudicado", "razon_social_adjudicado", "fecha_contrato"])).select(
         F.col("rfc_adjudicado").alias("rfc"), F.col("razon_social_adjudicado").alias("name"),
         "fecha_contrato")
     base_agg = clean.groupBy("rfc").agg(
@@ -171,7 +174,8 @@ def combined_orphan_procedures(spark, base):
 def spend_by_entity_year(spark, base):
     """Rows and amount per reporting office, cleaned fiscal year and
     currency in the combined report."""
-    p = prepared(spark, base, COMBINED)
+    p = prepared(spark, base, COMBINED,
+                 columns=["ejercicio", "tipo_moneda", "monto_total_contrato_con_impuestos"])
     rows = p.df.select(F.col("id_entidad"), *p.results())
     return (rows.groupBy("id_entidad", "ejercicio", F.col("tipo_moneda").alias("currency"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -213,7 +217,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[
 
 def amount_outlier_flags(spark, base):
     """Award rows whose cleaned amount lies outside the 1.5 IQR fences."""
-    clean = clean_table(spark, base, AWARD).select(
+    clean = clean_table(spark, base, AWARD, columns=["monto_contrato_con_impuestos"]).select(
         "id_procedimiento", F.col("monto_contrato_con_impuestos").alias("amount"))
     clean = clean.where(F.col("amount").isNotNull())
     q = exact_quantiles(clean, "amount", [0.25, 0.75])
@@ -234,7 +238,7 @@ PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def approx_amount_quantiles(spark, base, accuracy: int = 10_000):
     """Percentiles of cleaned award amounts from mergeable quantile
     summaries (rank error about 1/accuracy), one pass for all columns."""
-    clean = clean_table(spark, base, AWARD)
+    clean = clean_table(spark, base, AWARD, columns=AMOUNT_COLUMNS)
     long = clean.unpivot([], AMOUNT_COLUMNS, "column_name", "x").where(F.col("x").isNotNull())
     qs = long.groupBy("column_name").agg(
         F.percentile_approx("x", F.array(*[F.lit(p) for p in PROBS]), accuracy).alias("q"))
