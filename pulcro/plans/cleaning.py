@@ -176,7 +176,11 @@ def merge_into_curated(batch: DataFrame, curated: str, history: str,
     merged_in = batch if current is None else current.unionByName(batch)
     state = materialize(latest_versions(merged_in, key))
     if current is not None:
-        replaced = current.join(state, current.columns, "left_anti")
+        same = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in current.columns]
+        cond = same[0]
+        for x in same[1:]:
+            cond = cond & x
+        replaced = current.alias("c").join(state.alias("s"), cond, "left_anti")
         replaced.withColumn("replaced_at", F.current_timestamp()).write.mode("append").parquet(history)
     write_snapshot(state, curated)
     return read_snapshot(spark, curated)

@@ -56,3 +56,23 @@ def test_exact_quantiles_match_numpy(spark):
     q = R.exact_quantiles(df, "x", [0.25, 0.5, 0.75])
     for p, v in q.items():
         assert abs(v - float(np.quantile(vals, p))) < 1e-12
+
+
+def test_merge_into_curated_is_idempotent(spark, tmp_path):
+    from pulcro.plans.cleaning import merge_into_curated
+    # Made-up cleaned rows: two versions of procedure 1, one of procedure 2.
+    schema = "id_procedimiento bigint, fecha_actualizacion date, monto_contrato_con_impuestos double, x string"
+    import datetime as dt
+    rows = [(1, dt.date(2022, 1, 1), 10.0, "old"), (1, dt.date(2022, 2, 1), 5.0, "new"),
+            (2, None, None, "only")]
+    batch = spark.createDataFrame(rows, schema)
+    cur, hist = str(tmp_path / "curated"), str(tmp_path / "history")
+    first = {r["id_procedimiento"]: r["x"] for r in merge_into_curated(batch, cur, hist).collect()}
+    assert first == {1: "new", 2: "only"}
+    again = {r["id_procedimiento"]: r["x"] for r in merge_into_curated(batch, cur, hist).collect()}
+    assert again == first
+    later = spark.createDataFrame([(2, dt.date(2023, 1, 1), 1.0, "newer")], schema)
+    third = {r["id_procedimiento"]: r["x"] for r in merge_into_curated(later, cur, hist).collect()}
+    assert third == {1: "new", 2: "newer"}
+    replaced = [r["x"] for r in spark.read.parquet(hist).collect()]
+    assert replaced == ["only"]
