@@ -28,12 +28,9 @@ from pulcro.functions import text as tx
 from pulcro.operators.catalogs import catalog_match, code_map
 from pulcro.operators.lists import hits_by_list, reject_hits
 from pulcro.operators.names import is_company, payment_method, person_name_body
-from pulcro.session import broadcast_if_small, collect_bounded, materialize
+from pulcro.session import broadcast_if_small, materialize
 from pulcro.sources.tables import Lookups
 
-ALL_LISTS = ("domicilios", "nombre", "primer_apellido", "segundo_apellido", "razon_social")
-
-
 class Ctx:
     """Per-column accessors handed to a rule's result and audit functions."""
 

@@ -68,7 +68,9 @@ def union_cleaned_formats(spark, base):
     out = None
     for code, fmt in [("F2", AWARD), ("F1", TENDER), ("FG", COMBINED)]:
         idx = {"F2": 0, "F1": 1, "FG": 2}[code]
-        clean = clean_table(spark, base, fmt)
+        used = ["ejercicio", "tipo_procedimiento", "fecha_contrato",
+                *[UNION_COLUMNS[n][idx] for n in UNION_COLUMNS]]
+        clean = clean_table(spark, base, fmt, columns=used)
         cols = [F.lit(code).alias("source"), "id_procedimiento", "ejercicio", "tipo_procedimiento"]
         for name in ["first_name", "last_name_1", "last_name_2", "company", "rfc"]:
             cols.append(F.col(UNION_COLUMNS[name][idx]).alias(name))
