@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro.llm import exact_dedup, language, mixing, packing, token_counts
+from pulcro.llm import exact_dedup, jaccard, language, mixing, packing, token_counts
 from pulcro.llm.tokens import read_definition
 
 #: Target weights of the default mix; sources weigh the same.
@@ -57,3 +57,8 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out))
     return (language.identify_languages(docs, model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents linked by 85 % common four-word shingles."""
+    return jaccard.similar_documents(documents(spark, base), length=4, percent=85)
