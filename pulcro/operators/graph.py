@@ -1,11 +1,10 @@
-"""Connected components of an edge list, by iterative min-label
-propagation on DataFrames.
+"""Connected components of an edge list by random contraction.
 
-Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which roughly
-halves the remaining distance per round. Labels are checkpointed to the
-shared checkpoint folder every round so lineage stays short and a lost
-executor recomputes one round, not the whole loop.
+In each turn every node gets a fresh random rank, steps to its lowest-ranked
+neighbour (or stays), and the edges are redrawn between the places stepped
+to. A constant share of the nodes disappears per turn on any graph, long
+chains and hubs included, so the edges are gone after about log(nodes) turns.
+The steps are then followed back to name every node's component.
 """
 
 from __future__ import annotations
@@ -17,33 +16,36 @@ from pulcro.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         seeds: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)``: ``label`` is the smallest label in the node's
-    component. Nodes start labelled by themselves, or by the ``label`` of
-    ``seeds(node, label)`` when given (NULL labels never win), so a
-    component can be named by its smallest node of one kind only."""
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = materialize(both)
-    nodes = both.select(F.col("u").alias("node")).distinct()
-    if seeds is None:
-        labels = nodes.withColumn("label", F.col("node"))
+                         seeds: DataFrame | None = None) -> DataFrame:
+    """``(node, label)``: ``label`` is the smallest node of the component, or
+    the smallest ``label`` that ``seeds(node, label)`` gives to its nodes, so
+    a component can be named by nodes of one kind only. Edges with a null end
+    are ignored."""
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    given = materialize(given.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest, steps = given.where("a <> b"), []
+    while not rest.isEmpty():
+        rank = F.xxhash64("a", F.lit(len(steps)))
+        ends = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = F.min(F.struct(F.xxhash64("b", F.lit(len(steps))).alias("rank"), F.col("b").alias("node")))
+        step = materialize(ends.groupBy("a").agg(near.alias("near"))
+                           .select("a", F.when(F.col("near.rank") < rank, F.col("near.node"))
+                                   .otherwise(F.col("a")).alias("to")))
+        steps.append(step)
+        moved = (rest.join(step.withColumnRenamed("to", "x"), "a")
+                 .join(step.select(F.col("a").alias("b"), F.col("to").alias("y")), "b").where("x <> y"))
+        rest = materialize(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if not steps:
+        roots = nodes.withColumn("root", F.col("node"))
     else:
-        labels = nodes.join(seeds.select("node", "label"), "node", "left")
-    labels = materialize(labels)
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("node", "u"), "u")
-                  .select(F.col("v").alias("node"), "label"))
-        new = materialize(labels.unionByName(spread).groupBy("node")
-                          .agg(F.min("label").alias("label")))
-        parent = new.select(F.col("node").alias("pnode"), F.col("label").alias("plabel"))
-        jump = (new.join(parent, new["label"] == parent["pnode"], "left")
-                .select("node", F.least(F.col("label"), F.col("plabel")).alias("label")))
-        jump = materialize(jump)
-        old = labels.select("node", F.col("label").alias("old"))
-        changed = (jump.join(old, "node").where(~F.col("label").eqNullSafe(F.col("old")))
-                   .limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    return labels
+        found = steps[-1].select("a", F.col("to").alias("root"))
+        for step in reversed(steps[:-1]):
+            found = (step.join(found.withColumnRenamed("a", "to"), "to", "left")
+                     .select("a", F.coalesce("root", "to").alias("root")))
+        roots = nodes.join(found.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.coalesce("root", "node").alias("root"))
+    roots = materialize(roots)
+    named = roots.withColumn("label", F.col("node")) if seeds is None else roots.join(seeds, "node", "left")
+    labels = materialize(named.groupBy("root").agg(F.min("label").alias("label")))
+    return roots.join(labels, "root").select("node", "label")
