@@ -3,9 +3,11 @@ found with adaptive multi-match prefixes.
 
 Two sets that are similar enough share at least ``m`` of the first
 ``size - needed + m`` n-grams in any common order, for every ``m``. The order
-puts n-grams that are frequent in the corpus last. A document whose prefix
-would still meet many others gets a longer prefix, and pairs of such
-documents must share as many more prefix n-grams before they are compared.
+puts n-grams that are frequent in the corpus last. The more others a
+document's prefix would meet, by its length and by how frequent its n-grams
+are, the longer it is made, and pairs of such documents must share as many
+more prefix n-grams before they are compared. A document that shares fewer
+than its most similar partner would need drops out before its text moves.
 
 Documents that share a prefix n-gram meet in the group of the smallest of
 them. Equal sets count once. Inside a group, what is similar to its first
@@ -29,7 +31,10 @@ from pulcro.operators.graph import connected_components
 from pulcro.session import materialize
 
 _BUCKET_BITS = 18
-_LONGEST_EXTRA = 3
+#: Prefix n-grams a pair must share: one, one more for every so many n-grams
+#: of a set, and up to so many more if its prefix is frequent in the corpus.
+_GRAMS_PER_MATCH = 20
+_FREQUENT_EXTRA = 3
 
 
 class PrefixOrder:
@@ -47,9 +52,10 @@ class PrefixOrder:
         rank = np.log2(1 + cost).astype(np.uint64) << np.uint64(58) | grams >> np.uint64(6)
         order = np.argsort(rank, kind="stable")
         needed = -(-self.percent * len(grams) // 100)
-        base = len(grams) - needed + 1
-        matches = 1 + min(_LONGEST_EXTRA, int(np.log10(1 + cost[order[:base]].sum())), needed - 1)
-        return grams[order[:base + matches - 1]], matches
+        base = len(grams) - needed
+        frequent = int(np.log10(1 + cost[order[:base + 1]].sum()))
+        matches = min(1 + len(grams) // _GRAMS_PER_MATCH + min(_FREQUENT_EXTRA, frequent), needed)
+        return grams[order[:base + matches]], matches
 
 
 def _sets(batch: pa.RecordBatch | pa.Table, column: int, length: int) -> Iterator[np.ndarray]:
@@ -125,6 +131,19 @@ def link_group(sets: list[np.ndarray], order: PrefixOrder, seek: np.ndarray, fir
     return label
 
 
+def _plausible(heads: DataFrame, percent: int) -> DataFrame:
+    """The rows ``(doc_id, n_shingles, gram)`` whose n-gram occurs in another
+    document too, without documents that have fewer of those than the
+    smallest set similar to theirs would have to share."""
+    met = heads.groupBy("gram").count().where("count > 1").select("gram")
+    shared = heads.join(met, "gram")
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    least = F.least(1 + F.floor(smallest / _GRAMS_PER_MATCH), F.ceil(smallest * percent / 100))
+    enough = (shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
+              .where(F.col("shared") >= least).select("doc_id"))
+    return shared.join(enough, "doc_id")
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text", group_words: int = 500_000) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
@@ -153,6 +172,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
                        .agg(F.min("doc_id").alias("first_id")))
     heads = (sets.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
              .select("doc_id", "n_shingles", F.explode("head").alias("gram")))
+    heads = materialize(_plausible(materialize(_plausible(heads, percent)), percent))
     met = (heads.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
            .where("n > 1").drop("n"))
     members = materialize(heads.join(met, "gram").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n")))
