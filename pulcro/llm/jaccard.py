@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ from pulcro.operators.graph import connected_components
 from pulcro.session import materialize
 
 _BUCKET_BITS = 18
+#: Prefix n-grams are told apart by this many bits: few meet by chance.
+_GRAM_BITS = 48
+#: Bits of the filter that holds back texts which no group needs.
+_FILTER_BITS = 1 << 26
 #: Prefix n-grams a pair must share: one, one more for every so many n-grams
 #: of a set, and up to so many more if its prefix is frequent in the corpus.
 _GRAMS_PER_MATCH = 20
@@ -144,6 +149,23 @@ def _plausible(heads: DataFrame, percent: int) -> DataFrame:
     return shared.join(enough, "doc_id")
 
 
+def _hold_back(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` without most of those that aren't in ``members``, by a bit
+    set of fixed size, so that they needn't be shuffled to be left out."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    rows = (members.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    words = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
+    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+
+    @F.pandas_udf("boolean")
+    def may_hold(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series(words[at // 64] >> (at % 64) & 1 == 1)
+
+    return texts.where(may_hold(place))
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text", group_words: int = 500_000) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
@@ -162,7 +184,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
             for s in _sets(batch, 1, length):
                 sizes.append(len(s))
                 signs.append(int(np.bitwise_xor.reduce(mix(s)).astype(np.int64)) if len(s) else 0)
-                heads.append(order.prefix(s)[0].view(np.int64) if len(s) else np.zeros(0, np.int64))
+                head = order.prefix(s)[0] if len(s) else s
+                heads.append((head >> np.uint64(64 - _GRAM_BITS)).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signs, pa.int64()),
                  pa.array(heads, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sign", "head"])
@@ -170,14 +193,15 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
     sets = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, sign long, head array<long>"))
     same = materialize(sets.where("n_shingles > 0").groupBy("sign", "n_shingles")
                        .agg(F.min("doc_id").alias("first_id")))
-    heads = (sets.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-             .select("doc_id", "n_shingles", F.explode("head").alias("gram")))
-    heads = materialize(_plausible(materialize(_plausible(heads, percent)), percent))
+    heads = _plausible(sets.select("doc_id", "n_shingles", F.explode("head").alias("gram")), percent)
+    heads = materialize(heads.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
+    heads = materialize(_plausible(heads, percent))
     met = (heads.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
            .where("n > 1").drop("n"))
     members = materialize(heads.join(met, "gram").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n")))
     parts = materialize(members.groupBy("hub").agg(F.ceil(F.sum("n") / group_words).alias("parts")))
     placed = members.join(parts, "hub")
+    needed = _hold_back(texts, members)
 
     def compare(rows: DataFrame, keys: list[str]) -> DataFrame:
         """Link the documents of each group; ``seek`` marks those that look."""
@@ -190,7 +214,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
             settled = label == label[hub[0]] if len(hub) else np.zeros(len(ids), dtype=bool)
             return pa.table({"hub": table["hub"], "doc_id": ids, "linked": ids[label], "settled": settled})
 
-        return (texts.join(rows, "doc_id").groupBy(*keys)
+        return (needed.join(rows, "doc_id").groupBy(*keys)
                 .applyInArrow(link, "hub long, doc_id long, linked long, settled boolean"))
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
