@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro.llm import exact_dedup, jaccard, language, mixing, packing, token_counts
+from pulcro.llm import embeddings, exact_dedup, jaccard, language, mixing, packing, token_counts
 from pulcro.llm.tokens import read_definition
 
 #: Target weights of the default mix; sources weigh the same.
@@ -62,3 +62,8 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by 85 % common four-word shingles."""
     return jaccard.similar_documents(documents(spark, base), length=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of at least 0.93."""
+    return embeddings.similar_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
