@@ -22,11 +22,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulcro.llm.filters import hold_back
 from pulcro.llm.words import mix, run_hashes, shingle_set, text_buffer, text_groups, word_hashes
 from pulcro.operators.graph import connected_components
 from pulcro.session import materialize
@@ -34,8 +34,6 @@ from pulcro.session import materialize
 _BUCKET_BITS = 18
 #: Prefix n-grams are told apart by this many bits: few meet by chance.
 _GRAM_BITS = 48
-#: Bits of the filter that holds back texts which no group needs.
-_FILTER_BITS = 1 << 26
 #: Prefix n-grams a pair must share: one, one more for every so many n-grams
 #: of a set, and up to so many more if its prefix is frequent in the corpus.
 _GRAMS_PER_MATCH = 20
@@ -149,23 +147,6 @@ def _plausible(heads: DataFrame, percent: int) -> DataFrame:
     return shared.join(enough, "doc_id")
 
 
-def _hold_back(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``texts`` without most of those that aren't in ``members``, by a bit
-    set of fixed size, so that they needn't be shuffled to be left out."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
-    rows = (members.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
-            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
-    words = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-
-    @F.pandas_udf("boolean")
-    def may_hold(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series(words[at // 64] >> (at % 64) & 1 == 1)
-
-    return texts.where(may_hold(place))
-
-
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text", group_words: int = 500_000) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
@@ -201,7 +182,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
     members = materialize(heads.join(met, "gram").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n")))
     parts = materialize(members.groupBy("hub").agg(F.ceil(F.sum("n") / group_words).alias("parts")))
     placed = members.join(parts, "hub")
-    needed = _hold_back(texts, members)
+    needed = hold_back(texts, members)
 
     def compare(rows: DataFrame, keys: list[str]) -> DataFrame:
         """Link the documents of each group; ``seek`` marks those that look."""

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro.llm import embeddings, exact_dedup, jaccard, language, mixing, packing, token_counts
+from pulcro.llm import (
+    embeddings, exact_dedup, jaccard, language, line_dedup, mixing, packing, quality, substrings,
+    token_counts)
 from pulcro.llm.tokens import read_definition
 
 #: Target weights of the default mix; sources weigh the same.
@@ -67,3 +69,19 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of at least 0.93."""
     return embeddings.similar_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return quality.score_quality(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of every document that an earlier line repeats up to one edit."""
+    return line_dedup.repeated_lines(documents(spark, base))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that
+    occur more than once."""
+    return substrings.repeated_passages(documents(spark, base))
