@@ -139,7 +139,7 @@ def _plausible(heads: DataFrame, percent: int) -> DataFrame:
     document too, without documents that have fewer of those than the
     smallest set similar to theirs would have to share."""
     met = heads.groupBy("gram").count().where("count > 1").select("gram")
-    shared = heads.join(met, "gram")
+    shared = materialize(heads.join(met, "gram"))
     smallest = F.ceil(F.col("n_shingles") * percent / 100)
     least = F.least(1 + F.floor(smallest / _GRAMS_PER_MATCH), F.ceil(smallest * percent / 100))
     enough = (shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
@@ -176,7 +176,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
                        .agg(F.min("doc_id").alias("first_id")))
     heads = _plausible(sets.select("doc_id", "n_shingles", F.explode("head").alias("gram")), percent)
     heads = materialize(heads.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    heads = materialize(_plausible(heads, percent))
+    heads = _plausible(heads, percent)
     met = (heads.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
            .where("n > 1").drop("n"))
     members = materialize(heads.join(met, "gram").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n")))
