@@ -24,15 +24,15 @@ def _cut(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     return (start + 1).cast("int"), (F.floor(length * (i + 1) / parts) - start).cast("int")
 
 
-def _index(lines: DataFrame, edits: int) -> DataFrame:
-    """Segments of every line under their length and number."""
+def _index(edits: int) -> list[Column]:
+    """Segments of a line under their length and number."""
     size = F.length("line")
-    cuts = [F.struct(F.lit(i).alias("i"), F.xxhash64(F.substr("line", *_cut(size, edits, i))).alias("piece"))
+    return [F.struct(size.alias("size"), F.lit(i).alias("i"),
+                     F.xxhash64(F.substr("line", *_cut(size, edits, i))).alias("piece"))
             for i in range(edits + 1)]
-    return lines.select(F.col("place").alias("indexed"), size.alias("size"), F.inline(F.array(*cuts)))
 
 
-def _probes(lines: DataFrame, edits: int) -> DataFrame:
+def _probes(edits: int) -> list[Column]:
     """Substrings that may be a whole segment of a line of the same or a
     smaller length: with ``i`` segments before it and ``edits - i`` behind,
     it can have moved by no more edits than either side leaves."""
@@ -44,7 +44,7 @@ def _probes(lines: DataFrame, edits: int) -> DataFrame:
             for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
                 found.append(F.struct(size.alias("size"), F.lit(i).alias("i"),
                                       F.xxhash64(F.substr("line", start + move, width)).alias("piece")))
-    return lines.select("place", F.inline(F.array(*found)))
+    return found
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_col: str = "doc_id",
@@ -53,24 +53,31 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     numbers (from 0) of lines that equal an earlier line or differ from one
     by at most ``edits`` single-character edits. Earlier means a smaller
     document id, or a smaller line number in the same document. Lines under
-    ``least_chars`` characters always stay. A null text has no lines."""
+    ``least_chars`` characters always stay. A null text has no lines.
+
+    Lines are known by half of their SHA-256, so their text moves only once,
+    for the verification."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("lines"))
     rows = (texts.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
             .where(F.length("line") >= max(least_chars, edits + 1))
-            .select(F.struct("doc_id", "line_no").alias("place"), "line"))
-    firsts = materialize(rows.groupBy("line").agg(F.min("place").alias("place")))
-    pairs = (_probes(firsts, edits).join(_index(firsts, edits), ["size", "i", "piece"])
-             .where(F.col("place") != F.col("indexed")).select("place", "indexed").distinct())
-    other = firsts.select(F.col("place").alias("indexed"), F.col("line").alias("near"))
-    close = (pairs.join(firsts, "place").join(other, "indexed")
-             .where(F.levenshtein("line", "near", edits) >= 0)
-             .select(F.greatest("place", "indexed").alias("place"), F.lit(True).alias("near")).distinct())
-    key = F.xxhash64("line"), F.sha2("line", 256)
-    known = materialize(firsts.join(close, "place", "left")
-                        .select(key[0].alias("a"), F.unhex(key[1]).alias("b"), F.col("place").alias("first"),
-                                F.coalesce("near", F.lit(False)).alias("near")))
-    removed = (rows.select("place", key[0].alias("a"), F.unhex(key[1]).alias("b")).join(known, ["a", "b"])
-               .where(F.col("near") | (F.col("place") != F.col("first")))
+            .select(F.struct("doc_id", "line_no").alias("place"), "line",
+                    F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("key")))
+    firsts = materialize(rows.groupBy("key").agg(F.min("place").alias("first")))
+    index = rows.select("key", F.inline(F.array(*_index(edits)))).distinct()
+    probes = rows.select(F.col("key").alias("other"), F.inline(F.array(*_probes(edits)))).distinct()
+    pairs = materialize(probes.join(index, ["size", "i", "piece"]).where("key <> other")
+                        .select("key", "other").distinct())
+    ends = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
+    lines = materialize(rows.select("key", "line").join(ends, "key").groupBy("key").agg(F.min("line").alias("line"))
+                        .join(firsts, "key"))
+    other = lines.select(F.col("key").alias("other"), F.col("line").alias("near"), F.col("first").alias("before"))
+    repeats = (pairs.join(lines, "key").join(other, "other")
+               .where(F.levenshtein("line", "near", edits) >= 0)
+               .select(F.when(F.col("first") > F.col("before"), F.col("key")).otherwise(F.col("other")).alias("key"),
+                       F.lit(True).alias("near")).distinct())
+    known = materialize(firsts.join(repeats, "key", "left"))
+    removed = (rows.select("place", "key").join(known, "key")
+               .where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
                .groupBy(F.col("place.doc_id").alias("doc_id"))
                .agg(F.array_sort(F.collect_list("place.line_no")).alias("removed")))
     return (texts.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"))
