@@ -8,13 +8,15 @@ extended: their whole windows are compared with each other, and overlapping
 repeats join into maximal ones.
 
 Both comparisons send hashes by value to where equal ones meet. To keep that
-small, the hashes of many documents travel as one packed row per partition.
+small, the hashes of many documents travel as one packed row per partition,
+and the answer for such a row comes back as one string of bits.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ from pulcro.llm.filters import hold_back
 from pulcro.llm.words import run_hashes, text_buffer, text_groups, word_hashes
 from pulcro.session import materialize
 
-_PACKED = "part int, docs array<long>, counts array<int>, hashes binary, anchors binary"
+_PACKED = "chunk long, part int, docs array<long>, counts array<int>, hashes binary, anchors binary"
+#: Bytes of text whose hashes are packed together.
+_CHUNK = 1 << 24
 #: Bytes of a probe's hash; a chance hit only costs a comparison.
 _PROBE_BYTES = 5
 
@@ -42,39 +46,31 @@ def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
 
 
-def _pack(texts: DataFrame, length: int, step: int, width: int, parts: int) -> DataFrame:
-    """All runs of ``length`` words, dealt by hash. Runs that start on every
-    ``step``-th word of their document are marked as anchors."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffer(batch["text"])
-            for i, j in text_groups(offsets, 1 << 23):
-                words, bounds = word_hashes(data, offsets[i:j + 1])
-                hashes, owner, place = _runs(words, bounds, length)
-                part = _part_of(hashes, parts)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                raw = (hashes // np.uint64(parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-                ids = batch["doc_id"].to_numpy()[i:j]
-                rows = []
-                for p in np.flatnonzero(np.diff(edges)):
-                    own = order[edges[p]:edges[p + 1]]
-                    counts = np.bincount(owner[own], minlength=j - i)
-                    held = np.flatnonzero(counts)
-                    rows.append((p, ids[held], counts[held], raw[own].tobytes(),
-                                 np.packbits(place[own] % step == 0).tobytes()))
-                if rows:
-                    kinds = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     ["part", "docs", "counts", "hashes", "anchors"])
-
-    return texts.mapInArrow(pack, _PACKED)
-
-
-def _repeated(table: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashes of each packed row, and for all of them whether the hash occurs
-    again and whether one of its places is an anchor."""
+def _pack(chunk: int, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, step: int,
+          width: int, parts: int) -> pa.Table:
+    """The runs of ``length`` words of some texts, dealt by hash in one row
+    per part. Runs that start on every ``step``-th word are anchors."""
+    words, bounds = word_hashes(data, offsets)
+    hashes, owner, place = _runs(words, bounds, length)
+    part = _part_of(hashes, parts)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    raw = (hashes // np.uint64(parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    rows: list[tuple] = []
+    for p in np.flatnonzero(np.diff(edges)):
+        own = order[edges[p]:edges[p + 1]]
+        counts = np.bincount(owner[own], minlength=len(ids))
+        held = np.flatnonzero(counts)
+        rows.append((chunk, p, ids[held], counts[held], raw[own].tobytes(),
+                     np.packbits(place[own] % step == 0).tobytes()))
+    kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+                    names=["chunk", "part", "docs", "counts", "hashes", "anchors"])
+
+
+def _repeated(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every hash of some packed rows whether it occurs again, and
+    whether one of its places is an anchor."""
     raw = [np.frombuffer(h.as_py(), np.uint8).reshape(-1, width) for h in table["hashes"]]
     wide = np.zeros((sum(map(len, raw)), 8), dtype=np.uint8)
     wide[:, :width] = np.concatenate(raw)
@@ -87,7 +83,7 @@ def _repeated(table: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarray
     again[order] = np.bincount(same)[same] > 1
     anchored = np.empty(len(keys), dtype=bool)
     anchored[order] = np.bincount(same, weights=anchors[order])[same] > 0
-    return raw, again, anchored
+    return again, anchored
 
 
 def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,55 +98,68 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
 
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch["text"])
+            for i, j in text_groups(offsets, _CHUNK // 2):
+                yield from _pack(0, batch["doc_id"].to_numpy()[i:j], data, offsets[i:j + 1], block, block,
+                                 _PROBE_BYTES, parts).to_batches()
+
     def hits(table: pa.Table) -> pa.Table:
-        raw, again, anchored = _repeated(table, _PROBE_BYTES)
+        again, anchored = _repeated(table, _PROBE_BYTES)
         owner = np.concatenate([np.repeat(d.values.to_numpy(), c.values.to_numpy())
                                 for d, c in zip(table["docs"], table["counts"])])
         return pa.table({"doc_id": np.unique(owner[again & anchored])})
 
-    hit = materialize(_pack(texts, block, block, _PROBE_BYTES, parts).groupBy("part")
-                      .applyInArrow(hits, "doc_id long").distinct())
-    held = hold_back(texts, hit).join(hit, "doc_id", "left_semi")
+    hit = materialize(texts.mapInArrow(probe, _PACKED).groupBy("part").applyInArrow(hits, "doc_id long").distinct())
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks = hold_back(texts, hit).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(size // _CHUNK + 1)))
+
+    def ordered(table: pa.Table) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
+        """A chunk's texts in an order that is the same each time."""
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        return table["doc_id"].to_numpy(), table["text"].to_pylist(), *text_buffer(table["text"])
+
+    def windows(table: pa.Table) -> pa.Table:
+        ids, _, data, offsets = ordered(table)
+        return _pack(table["chunk"][0].as_py(), ids, data, offsets, window, window, 8, parts)
 
     def extend(table: pa.Table) -> pa.Table:
-        raw, again, _ = _repeated(table, 8)
-        ids, marks, at = [], [], 0
-        for docs_, counts in zip(table["docs"], table["counts"]):
-            for doc, n in zip(docs_.as_py(), counts.as_py()):
-                if again[at:at + n].any():
-                    ids.append(doc)
-                    marks.append(np.packbits(again[at:at + n]).tobytes())
-                at += n
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "marks": pa.array(marks, pa.binary()),
-                         "part": pa.array([table["part"][0].as_py()] * len(ids), pa.int32())})
-
-    repeats = materialize(_pack(held, window, window, 8, parts).groupBy("part")
-                          .applyInArrow(extend, "doc_id long, marks binary, part int")
-                          .groupBy("doc_id").agg(F.collect_list(F.struct("part", "marks")).alias("marks")))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text, marks in zip(batch["doc_id"].to_pylist(), batch["text"], batch["marks"].to_pylist()):
-                data, offsets = text_buffer(pa.array([text.as_py()], pa.string()))
-                hashes = run_hashes(word_hashes(data, offsets)[0], window)
-                part, repeat = _part_of(hashes, parts), np.zeros(len(hashes), dtype=bool)
-                for m in marks:
-                    own = np.flatnonzero(part == m["part"])
-                    repeat[own] = np.unpackbits(np.frombuffer(m["marks"], np.uint8))[:len(own)]
-                words = text.as_py().encode().split()
-                edge = np.zeros(len(words) + 1, dtype=np.int64)
-                starts = np.flatnonzero(repeat)
-                edge[starts] += 1
-                edge[starts + window] -= 1
-                stay = np.cumsum(edge[:-1]) == 0
-                kept = b" ".join([w for w, s in zip(words, stay) if s])
-                rows.append((doc, int((~stay).sum()), hashlib.sha256(kept).hexdigest()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_removed", "kept"])
-
-    removed = (hold_back(texts, repeats).join(repeats, "doc_id").select("doc_id", "text", "marks")
-               .mapInArrow(remove, "doc_id long, n_removed long, kept string"))
+        again, _ = _repeated(table, 8)
+        ends = np.cumsum([len(h.as_py()) // 8 for h in table["hashes"]])
+        marks = [np.packbits(m).tobytes() for m in np.split(again, ends[:-1])]
+        return pa.table({"chunk": table["chunk"], "part": table["part"], "marks": pa.array(marks, pa.binary())})
+
+    repeats = (chunks.groupBy("chunk").applyInArrow(windows, _PACKED).groupBy("part")
+               .applyInArrow(extend, "chunk long, part int, marks binary"))
+
+    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table({"doc_id": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()),
+                             "kept": pa.array([], pa.string())})
+        ids, texts_, data, offsets = ordered(table)
+        words, bounds = word_hashes(data, offsets)
+        hashes, owner, place = _runs(words, bounds, window)
+        part = _part_of(hashes, parts)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        cover = np.zeros(len(words) + 1, dtype=np.int64)
+        for p, marks in zip(answers["part"].to_pylist(), answers["marks"].to_pylist()):
+            own = order[edges[p]:edges[p + 1]]
+            starts = own[np.unpackbits(np.frombuffer(marks, np.uint8))[:len(own)] == 1]
+            starts = bounds[owner[starts]] + place[starts]
+            cover[starts] += 1
+            cover[starts + window] -= 1
+        stay = np.cumsum(cover[:-1]) == 0
+        kept = []
+        for i, text in enumerate(texts_):
+            left = stay[bounds[i]:bounds[i + 1]].tolist()
+            kept.append(hashlib.sha256(b" ".join(compress((text or "").encode().split(), left))).hexdigest())
+        gone = np.concatenate(([0], np.cumsum(~stay)))
+        return pa.table({"doc_id": ids, "n_removed": gone[bounds[1:]] - gone[bounds[:-1]], "kept": kept})
+
+    removed = (chunks.groupBy("chunk").cogroup(repeats.groupBy("chunk"))
+               .applyInArrow(remove, "doc_id long, n_removed long, kept string"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
