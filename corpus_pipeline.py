@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2048 tokens, with the token ids."""
-    return packing.pack_documents(docs, read_definition(None, "word_bpe_49k.json"), with_ids=True)
+    """Give every piece of what is left its place in a sequence of 2048 tokens."""
+    return packing.pack_documents(docs, read_definition(None, "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -27,9 +27,7 @@ def _cut(length: Column, edits: int, i: int) -> tuple[Column, Column]:
 def _index(edits: int) -> list[Column]:
     """Segments of a line under their length and number."""
     size = F.length("line")
-    return [F.struct(size.alias("size"), F.lit(i).alias("i"),
-                     F.xxhash64(F.substr("line", *_cut(size, edits, i))).alias("piece"))
-            for i in range(edits + 1)]
+    return [F.xxhash64(size, F.lit(i), F.substr("line", *_cut(size, edits, i))) for i in range(edits + 1)]
 
 
 def _probes(edits: int) -> list[Column]:
@@ -42,8 +40,7 @@ def _probes(edits: int) -> list[Column]:
         for i in range(edits + 1):
             start, width = _cut(size, edits, i)
             for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                found.append(F.struct(size.alias("size"), F.lit(i).alias("i"),
-                                      F.xxhash64(F.substr("line", start + move, width)).alias("piece")))
+                found.append(F.xxhash64(size, F.lit(i), F.substr("line", start + move, width)))
     return found
 
 
@@ -63,15 +60,17 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
             .select(F.struct("doc_id", "line_no").alias("place"), "line",
                     F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("key")))
     firsts = materialize(rows.groupBy("key").agg(F.min("place").alias("first")))
-    index = rows.select("key", F.inline(F.array(*_index(edits)))).distinct()
-    probes = rows.select(F.col("key").alias("other"), F.inline(F.array(*_probes(edits)))).distinct()
-    pairs = materialize(probes.join(index, ["size", "i", "piece"]).where("key <> other")
-                        .select("key", "other").distinct())
-    ends = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
-    lines = materialize(rows.select("key", "line").join(ends, "key").groupBy("key").agg(F.min("line").alias("line"))
-                        .join(firsts, "key"))
-    other = lines.select(F.col("key").alias("other"), F.col("line").alias("near"), F.col("first").alias("before"))
-    repeats = (pairs.join(lines, "key").join(other, "other")
+    short = F.xxhash64("line")  # tells candidates apart; the verification compares the lines themselves
+    index = rows.select(short.alias("a"), F.explode(F.array(*_index(edits))).alias("piece")).distinct()
+    probes = rows.select(short.alias("b"), F.explode(F.array(*_probes(edits))).alias("piece")).distinct()
+    pairs = materialize(probes.join(index, "piece").where("a <> b")
+                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
+    lines = materialize(rows.select(short.alias("short"), "key", "line").join(ends, "short")
+                        .groupBy("short", "key").agg(F.min("line").alias("line")).join(firsts, "key"))
+    other = lines.select(F.col("short").alias("b"), F.col("key").alias("other"), F.col("line").alias("near"),
+                         F.col("first").alias("before"))
+    repeats = (pairs.join(lines.withColumnRenamed("short", "a"), "a").join(other, "b")
                .where(F.levenshtein("line", "near", edits) >= 0)
                .select(F.when(F.col("first") > F.col("before"), F.col("key")).otherwise(F.col("other")).alias("key"),
                        F.lit(True).alias("near")).distinct())
