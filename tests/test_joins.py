@@ -62,3 +62,11 @@ def test_list_file_reader(spark, tmp_path):
     path.write_text("No aplica\nNO APLICA\nNA\nSin número\n\n", encoding="utf-8")
     got = sorted(r["entry"] for r in load_list_file(spark, str(path), "domicilios").collect())
     assert got == ["NO APLICA", "SIN NUMERO"]
+
+
+def test_long_chain_is_one_component(spark):
+    """Every second edge turned round, so that no order of the nodes helps."""
+    chain = [(i, i + 1) if i % 2 else (i + 1, i) for i in range(500)]
+    df = spark.createDataFrame(chain + [(900, 900), (901, None)], "src long, dst long").repartition(8)
+    got = {r["node"]: r["label"] for r in connected_components(df).collect()}
+    assert got == {**dict.fromkeys(range(501), 0), 900: 900}
