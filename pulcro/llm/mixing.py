@@ -23,8 +23,8 @@ from pulcro.session import materialize
 
 def word_count(text: Column) -> Column:
     """Number of words between white space; null counts as none."""
-    words = F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D ]+", " "))
-    return F.when(words == "", 0).otherwise(F.length(words) - F.length(F.translate(words, " ", "")) + 1).cast("long")
+    words = F.split(F.coalesce(text, F.lit("")), r"[\x09-\x0D ]+")
+    return F.size(F.array_remove(words, "")).cast("long")
 
 
 def _share(children: DataFrame, parent: list[str], weight: Column) -> DataFrame:

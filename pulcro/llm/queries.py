@@ -41,8 +41,8 @@ def count_tokens(spark: SparkSession, base: str) -> DataFrame:
 def mix_levels(docs: DataFrame) -> dict[str, Column]:
     """The source tree: the kind of document by its length, its language and
     its source."""
-    words = mixing.word_count(docs["text"])
-    domain = F.when(words < 100, "snippet").when(words < 1000, "article").otherwise("book")
+    size = F.coalesce(F.length("text"), F.lit(0))
+    domain = F.when(size < 600, "snippet").when(size < 6000, "article").otherwise("book")
     return {"domain": domain, "lang": docs["lang"], "source": docs["source"]}
 
 
