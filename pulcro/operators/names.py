@@ -11,12 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulcro.functions.similarity import keyword_partial_udf, title_strip_udf
-from pulcro.functions.text import company_form, flag_long, name_norm, py_company_form, py_norm
+from pulcro.functions.text import company_form, flag_long, name_norm
 
-# Legal-entity suffixes of Mexican company names, as written.
-COMPANY_SUFFIXES = [
-    "S.A. de C.V.", "S. de R.L. de C.V.", "S.C.", "A.C.", "S.A.", "S. de R.L.", "SAB DE CV",
-]
+# Legal-entity suffixes of Mexican company names, upper case with dots
+# turned to spaces.
+COMPANY_SUFFIXES = ["S A DE C V", "S DE R L DE C V", "S C", "A C", "S A", "S DE R L", "SAB DE CV"]
 
 # Professional titles that may precede a person's name, in normalized form
 # (dots turned to spaces).
@@ -29,9 +28,6 @@ TITLES = [
 TRANSFER_WORDS = ["TRANSFERENCIA", "TRANSF", "TRANSFER"]
 CASH_WORDS = ["EFEC", "EFECTIVO", "CONTADO"]
 
-_SUFFIX_FORMS = [py_company_form(s) for s in COMPANY_SUFFIXES]
-_TITLE_FORMS = [py_norm(t, to_space=".") for t in TITLES]
-
 
 def is_company(c: Column, threshold: int = 90) -> Column:
     """True when the value ends with a legal suffix or has
@@ -39,9 +35,9 @@ def is_company(c: Column, threshold: int = 90) -> Column:
     contains A C). Blank values give false; NULL gives NULL."""
     w = company_form(c)
     ends = F.lit(False)
-    for s in _SUFFIX_FORMS:
+    for s in COMPANY_SUFFIXES:
         ends = ends | w.endswith(s)
-    fuzzy = keyword_partial_udf(_SUFFIX_FORMS, threshold)(F.when(~ends & (w != ""), w)) >= 0
+    fuzzy = keyword_partial_udf(COMPANY_SUFFIXES, threshold)(F.when(~ends & (w != ""), w)) >= 0
     return F.when(c.isNull(), F.lit(None)).when(w == "", F.lit(False)).otherwise(
         ends | F.coalesce(fuzzy, F.lit(False)))
 
@@ -49,7 +45,7 @@ def is_company(c: Column, threshold: int = 90) -> Column:
 def strip_titles(n: Column, threshold: int = 90) -> Column:
     """Drop leading tokens of a normalized name while they have
     ``ratio >= threshold`` to a title."""
-    return title_strip_udf(_TITLE_FORMS, threshold)(n)
+    return title_strip_udf(TITLES, threshold)(n)
 
 
 def person_name_body(c: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulcro.operators.rules import Prepared, prepare
 from pulcro.plans.routing import AWARD, COMBINED, FORMATS, TENDER, Format
-from pulcro.session import materialize, scratch_path
+from pulcro.session import materialize
 from pulcro.sources.tables import Lookups, read_procurement
 
 
@@ -94,7 +94,7 @@ def sql_literal(c: Column, dtype: str) -> Column:
     elif dtype == "double":
         lit = F.format_string("%.2f", c)
     else:
-        lit = F.concat(F.lit("'"), F.replace(c.cast("string"), F.lit("'"), F.lit("''")), F.lit("'"))
+        lit = F.concat(F.lit("'"), F.replace(F.regexp_replace(c.cast("string"), r"\R", " "), F.lit("'"), F.lit("''")), F.lit("'"))
     return F.coalesce(lit, F.lit("NULL"))
 
 
@@ -163,25 +163,23 @@ def merge_into_curated(batch: DataFrame, curated: str, history: str,
                        key: str = "id_procedimiento") -> DataFrame:
     """Upsert a batch of cleaned rows into the curated parquet table at
     ``curated``: new ids are inserted, an existing id keeps its latest
-    version, replaced versions are appended to ``history``. The new state
-    is written as a new version (see ``write_snapshot``); rerunning the
-    same batch leaves the state unchanged. Returns the new state."""
-    from pulcro.sources.tables import read_snapshot, write_snapshot
+    version, and every other version, whether replaced, beaten within the
+    batch or arrived late, goes to ``history`` (read with ``committed_paths``).
+    The new state is written as a new version (see ``write_snapshot``);
+    rerunning the same batch leaves state and history unchanged. An error
+    while reading the table stops the merge. Returns the new state."""
+    from pulcro.sources.tables import commit_batch, committed_paths, read_snapshot, snapshot_version, write_snapshot
 
     spark = batch.sparkSession
-    try:
-        current = read_snapshot(spark, curated)
-    except Exception:
-        current = None
-    merged_in = batch if current is None else current.unionByName(batch)
+    version = snapshot_version(spark, curated)
+    merged_in = batch if version == 0 else read_snapshot(spark, curated).unionByName(batch)
+    merged_in = materialize(merged_in.distinct())
     state = materialize(latest_versions(merged_in, key))
-    if current is not None:
-        same = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in current.columns]
-        cond = same[0]
-        for x in same[1:]:
-            cond = cond & x
-        replaced = current.alias("c").join(state.alias("s"), cond, "left_anti")
-        replaced.withColumn("replaced_at", F.current_timestamp()).write.mode("append").parquet(history)
+    old = merged_in.exceptAll(state.select(merged_in.columns))
+    earlier = committed_paths(spark, history)[:version]  # a retry repeats the last one under the same number
+    if earlier:
+        old = old.subtract(spark.read.parquet(*earlier).select(old.columns))
+    commit_batch(old.withColumn("replaced_at", F.current_timestamp()), history, version)
     write_snapshot(state, curated)
     return read_snapshot(spark, curated)
 
@@ -203,11 +201,3 @@ def run_cleaning(spark: SparkSession, base: str, code: str, out: str) -> dict[st
     stmts = correction_statements(clean.drop(*[k for k in fmt.keys if k != key]), fmt.table, key)
     stmts.select("statement").write.mode("errorifexists").text(paths["statements"])
     return paths
-
-
-def cleaned_output(spark: SparkSession, base: str, code: str) -> DataFrame:
-    """Run the full cleaning job into a fresh folder under the checkpoint
-    folder and return the written cleaned table."""
-    out = scratch_path(spark, f"clean-{code}")
-    paths = run_cleaning(spark, base, code, out)
-    return spark.read.parquet(paths["cleaned"])

@@ -10,6 +10,8 @@ de-duplicated, ready to broadcast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,54 +149,93 @@ class Lookups:
         return self._cache[key]
 
 
-# ------------------------------------------------------------- snapshot
+# ------------------------------------------------- markers and snapshots
 
-def write_snapshot(df: DataFrame, target: str, expected_rows: int | None = None) -> str:
-    """Write ``df`` as a new version of the parquet snapshot at ``target``
-    and make it current only once complete and its row count checked.
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    Each run writes ``target/version=<n>``; the ``_CURRENT`` file names the
-    version readers should use and is rewritten last, so readers never see
-    a partial table. Earlier versions are kept. Returns the version path.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(conf)
-    n = 0
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("version="):
-                n = max(n, int(name.split("=", 1)[1]))
-    version = f"{target.rstrip('/')}/version={n + 1}"
-    df.write.mode("errorifexists").parquet(version)
-    written = spark.read.parquet(version).count()
-    if expected_rows is not None and written != expected_rows:
-        raise RuntimeError(f"snapshot has {written} rows, source {expected_rows}")
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/_CURRENT"), True)
-    out.write(bytearray(version.encode("utf-8")))
+
+def _markers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of the complete markers in a folder. Empty files, left
+    by a writer that stopped halfway, don't count."""
+    fs, p = _path(spark, folder)
+    if not fs.exists(p):
+        return {}
+    return {st.getPath().getName(): st.getPath().toString() for st in fs.listStatus(p)
+            if st.getLen() > 0 and not st.getPath().getName().startswith(".")}
+
+
+def _mark(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a marker under a hidden name, then rename it into place."""
+    fs, hidden = _path(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode("utf-8")))
     out.close()
-    return version
+    if not fs.rename(hidden, _path(spark, f"{folder}/{name}-{uuid.uuid4().hex}")[1]):
+        raise RuntimeError(f"could not complete the marker {folder}/{name}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file, read through the Hadoop file system
     (Spark's file sources skip names starting with an underscore)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _path(spark, path)
     stream = fs.open(p)
     try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
+def commit_batch(df: DataFrame, out: str, batch_id: int) -> bool:
+    """Write one numbered batch to ``out`` exactly once. Returns False when
+    that number was already committed."""
+    spark = df.sparkSession
+    if any(name.startswith(f"{batch_id:012d}-") for name in _markers(spark, f"{out}/_commits")):
+        return False
+    attempt = f"{out}/data/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    _mark(spark, f"{out}/_commits", f"{batch_id:012d}", attempt)
+    return True
+
+
+def committed_paths(spark: SparkSession, out: str) -> list[str]:
+    """Where the committed batches under ``out`` lie, in order."""
+    found = _markers(spark, f"{out}/_commits")
+    return [read_marker(spark, found[name]) for name in sorted(found)]
+
+
+def snapshot_version(spark: SparkSession, target: str) -> int:
+    """Number of the current version of a snapshot, 0 if there is none yet.
+    A table that can't be read is an error, not an absent one."""
+    return max((int(name.split("-")[0]) for name in _markers(spark, f"{target.rstrip('/')}/_commits")), default=0)
+
+
+def write_snapshot(df: DataFrame, target: str, expected_rows: int | None = None) -> str:
+    """Write ``df`` as a new version of the parquet snapshot at ``target``
+    and make it current only once complete and its row count checked.
+
+    Every version has a folder and, when complete, a marker of its own; the
+    marker with the highest number is the current one. Nothing is replaced,
+    so a crash at any point leaves the version before it readable. Returns
+    the version's path."""
+    spark, target = df.sparkSession, target.rstrip("/")
+    version = snapshot_version(spark, target) + 1
+    path = f"{target}/version={version}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path).count()
+    if expected_rows is not None and written != expected_rows:
+        raise RuntimeError(f"snapshot has {written} rows, source {expected_rows}")
+    _mark(spark, f"{target}/_commits", f"{version:012d}", path)
+    return path
+
+
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a snapshot written by ``write_snapshot``."""
-    return spark.read.parquet(read_marker(spark, f"{target.rstrip('/')}/_CURRENT"))
+    paths = committed_paths(spark, target.rstrip("/"))
+    if not paths:
+        raise FileNotFoundError(f"no complete snapshot at {target}")
+    return spark.read.parquet(paths[-1])
 
 
 def load_catalogs_query(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,6 @@ commits the complete count table as a new version.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ from pulcro.plans.cleaning import audit_rows, cleaned, prepared
 from pulcro.plans.profiling import AWARD_PROFILE_COLUMNS
 from pulcro.plans.routing import AWARD
 from pulcro.session import scratch_path
-from pulcro.sources.tables import AWARDS, Lookups, declared, read_marker, table_path
+from pulcro.sources.tables import (
+    AWARDS, Lookups, commit_batch, committed_paths, declared, table_path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,32 +51,6 @@ def read_stream(spark: SparkSession, location: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def commit_batch(df: DataFrame, out: str, batch_id: int) -> bool:
-    """Write one micro-batch to ``out`` exactly once. Returns False when
-    the batch was already committed."""
-    spark = df.sparkSession
-    fs, _, jvm = _fs(spark, out)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{out}/_commits/{batch_id:012d}")
-    if fs.exists(marker):
-        return False
-    attempt = f"{out}/data/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
-    stream = fs.create(marker, False)
-    stream.write(bytearray(attempt.encode("utf-8")))
-    stream.close()
-    return True
-
-
-def committed_paths(spark: SparkSession, out: str) -> list[str]:
-    fs, _, jvm = _fs(spark, f"{out}/_commits")
-    root = jvm.org.apache.hadoop.fs.Path(f"{out}/_commits")
-    if not fs.exists(root):
-        return []
-    names = sorted(st.getPath().toString() for st in fs.listStatus(root)
-                   if not st.getPath().getName().startswith("."))
-    return [read_marker(spark, n) for n in names]
-
-
 def read_committed(spark: SparkSession, out: str, schema=None) -> DataFrame:
     """Every committed batch under ``out``, as one table."""
     paths = committed_paths(spark, out)
