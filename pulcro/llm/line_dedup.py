@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from pulcro.session import materialize
 
+#: Bits of the filter in front of the verification: 4 MB as rows of 16 bytes.
+_FILTER_BITS = 1 << 24
+
 
 def _cut(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     """First character and length of segment ``i`` (from 0) of a line."""
@@ -44,6 +47,18 @@ def _probes(edits: int) -> list[Column]:
     return found
 
 
+def _hold_back(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``lines`` without most of those whose ``short`` isn't ``wanted``, so
+    that they needn't be shuffled to be left out. The bit set that tells them
+    apart has at most ``_FILTER_BITS / 64`` rows, whatever the input."""
+    place = F.pmod("short", F.lit(_FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit")
+    bits = (wanted.select(word, bit).groupBy("word")
+            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return (lines.select("*", word, bit).join(F.broadcast(bits), "word")
+            .where(F.expr("shiftright(bits, bit) & 1 = 1")).select(*lines.columns))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_lines, n_removed, removed``, the
@@ -55,10 +70,10 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     Lines are known by half of their SHA-256, so their text moves only once,
     for the verification."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("lines"))
+    digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
     rows = (texts.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
             .where(F.length("line") >= max(least_chars, edits + 1))
-            .select(F.struct("doc_id", "line_no").alias("place"), "line",
-                    F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("key")))
+            .select(F.struct("doc_id", "line_no").alias("place"), "line", digest.alias("key")))
     firsts = materialize(rows.groupBy("key").agg(F.min("place").alias("first")))
     short = F.xxhash64("line")  # tells candidates apart; the verification compares the lines themselves
     index = rows.select(short.alias("a"), F.explode(F.array(*_index(edits))).alias("piece")).distinct()
@@ -66,8 +81,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     pairs = materialize(probes.join(index, "piece").where("a <> b")
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
-    lines = materialize(rows.select(short.alias("short"), "key", "line").join(ends, "short")
-                        .groupBy("short", "key").agg(F.min("line").alias("line")).join(firsts, "key"))
+    found = _hold_back(rows.select(short.alias("short"), "line"), ends).distinct()
+    lines = materialize(found.join(ends, "short").select("short", digest.alias("key"), "line").join(firsts, "key"))
     other = lines.select(F.col("short").alias("b"), F.col("key").alias("other"), F.col("line").alias("near"),
                          F.col("first").alias("before"))
     repeats = (pairs.join(lines.withColumnRenamed("short", "a"), "a").join(other, "b")
