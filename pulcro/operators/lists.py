@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulcro.functions.similarity import lcs_length
-from pulcro.session import broadcast_if_small
 
 THRESHOLD = 90
 
@@ -48,7 +47,7 @@ def reject_hits(values: DataFrame, entries: DataFrame, lists: Sequence[str] | No
     """
     if lists is not None:
         entries = entries.where(F.col("lista").isin(list(lists)))
-    band = broadcast_if_small(length_band(entries, threshold))
+    band = length_band(entries, threshold)
     vals = (values.select(F.col(value_col).alias("n")).where(F.col("n").isNotNull())
             .distinct().withColumn("ln", F.length("n")))
     pairs = vals.join(band, "ln").withColumn("l", lcs_length(F.col("n"), F.col("entry")))

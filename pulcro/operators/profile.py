@@ -73,9 +73,11 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
     """A cell as profile text: strings as stored, integers in decimal, dates
     as yyyy-mm-dd, floating point as its shortest exact decimal."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        dec = c.try_cast("decimal(38,9)").cast("string")
-        trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
-        return F.when(dec.isNotNull(), trimmed).otherwise(c.cast("string"))
+        text = c.cast("string")  # the shortest digits, but large and small numbers with an exponent
+        places = F.when(F.abs(c) < 1, text.try_cast("decimal(38,37)").cast("string")).otherwise(
+            text.try_cast("decimal(38,9)").cast("string"))
+        plain = F.regexp_replace(F.regexp_replace(places, r"0+$", ""), r"\.$", ".0")
+        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     return c.cast("string")
 
 
@@ -102,6 +104,33 @@ def column_totals(counts: DataFrame) -> DataFrame:
         F.sum("frequency").alias("total_frequency"))
 
 
+def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, approx_distinct)`` from one sketch per column, for
+    columns with a non-null value. Values get a first character because the
+    sketch leaves out empty text."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    marked = {c: F.concat(F.lit("="), as_text(F.col(c), types[c])) for c in columns}
+    sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(v, 14)).alias(c) for c, v in marked.items()])
+    return sketches.unpivot([], list(columns), "column_name", "approx_distinct").where("approx_distinct > 0")
+
+
+def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
+    """``(column_name, value, approx_frequency)`` of the values that fill at
+    least ``share`` of a column's non-null cells. A sketch of fixed size per
+    column names at most ``1 / share`` candidates; only those are counted."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text = df.select(*[as_text(F.col(c), types[c]).alias(c) for c in columns])
+    long = text.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    top = [F.expr(f"approx_top_k(`{c}`, {round(1 / share)}, 10000)").alias(c) for c in columns]
+    candidates = (text.agg(*top).unpivot([], list(columns), "column_name", "top")
+                  .select("column_name", F.explode("top.item").alias("value")))
+    filled = text.agg(*[F.count(c).alias(c) for c in columns]).unpivot([], list(columns), "column_name", "n")
+    return (long.join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_frequency"))
+            .join(F.broadcast(filled), "column_name").where(F.col("approx_frequency") >= share * F.col("n"))
+            .select("column_name", "value", "approx_frequency"))
+
+
 def top_two(counts: DataFrame) -> DataFrame:
     """The two commonest values of each column (ties to the smaller value)
     with their frequencies, by two hash aggregates."""

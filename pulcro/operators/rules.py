@@ -28,7 +28,7 @@ from pulcro.functions import text as tx
 from pulcro.operators.catalogs import catalog_match, code_map
 from pulcro.operators.lists import hits_by_list, reject_hits
 from pulcro.operators.names import is_company, payment_method, person_name_body
-from pulcro.session import broadcast_if_small, materialize
+from pulcro.session import stored
 from pulcro.sources.tables import Lookups
 
 class Ctx:
@@ -296,7 +296,7 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
         # One scan: every list key of a row, exploded into one column.
         keys = (df.select(F.explode(F.array(*[F.col(name) for name, _ in list_cols])).alias("n"))
                 .where(F.length("n") > 0))
-        hits = materialize(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists))
+        hits = stored(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists), "list-hits")
         small = _small_rows(hits)
         if small is not None:
             # Few values hit a list (placeholders, mostly): attach them as
@@ -309,7 +309,6 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
                         adds2 = _map_struct(F.col(name), entry, score)
                         df = df.withColumn(f"{name}__hit_{l}", adds2)
         else:
-            hits = broadcast_if_small(hits)
             for name, ls in list_cols:
                 m = hits.select(F.col("n").alias(name),
                                 *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
@@ -321,8 +320,7 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
             codes = {r["n"]: r["code"] for r in small}
             df = df.withColumn(f"{name}__code", _map_value(F.col(name), codes))
         else:
-            m = broadcast_if_small(lookup)
-            df = df.join(m.select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")),
+            df = df.join(lookup.select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")),
                          name, "left")
     return Prepared(df, resolved, lookups)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from pulcro.operators.rules import Prepared, prepare
 from pulcro.plans.routing import AWARD, COMBINED, FORMATS, TENDER, Format
-from pulcro.session import materialize
-from pulcro.sources.tables import Lookups, read_procurement
+from pulcro.session import materialize, scratch_path
+from pulcro.sources.tables import (
+    Lookups, commit_batch, committed_paths, read_procurement, read_snapshot, snapshot_version, write_snapshot)
 
 
 def prepared(spark: SparkSession, base: str, fmt: Format, lookups: Lookups | None = None,
@@ -41,16 +42,23 @@ def clean_table(spark: SparkSession, base: str, fmt: Format, raw: DataFrame | No
     return cleaned(prepared(spark, base, fmt, raw=raw, columns=columns), fmt)
 
 
-def clean_award_table(spark, base):
-    return clean_table(spark, base, AWARD)
+def clean_award_table(spark, base, out=None):
+    """Clean the awards and write all that ``run_cleaning`` writes; returns
+    the cleaned table."""
+    return _run(spark, base, "F2", out)
 
 
-def clean_tender_table(spark, base):
-    return clean_table(spark, base, TENDER)
+def clean_tender_table(spark, base, out=None):
+    return _run(spark, base, "F1", out)
 
 
-def clean_combined_table(spark, base):
-    return clean_table(spark, base, COMBINED)
+def clean_combined_table(spark, base, out=None):
+    return _run(spark, base, "FG", out)
+
+
+def _run(spark: SparkSession, base: str, code: str, out: str | None) -> DataFrame:
+    paths = run_cleaning(spark, base, code, out or scratch_path(spark, f"clean-{code}"))
+    return spark.read.parquet(paths["cleaned"])
 
 
 # ------------------------------------------------------------------ audit
@@ -73,8 +81,18 @@ def audit_rows(p: Prepared, fmt: Format) -> DataFrame:
 
 
 def award_reject_audit(spark, base):
-    p = prepared(spark, base, AWARD)
-    return audit_rows(p, AWARD)
+    """Every award cell that cleaning rejected, and why."""
+    return audit_rows(prepared(spark, base, AWARD), AWARD)
+
+
+def tender_reject_audit(spark, base):
+    """Every tender cell that cleaning rejected, and why."""
+    return audit_rows(prepared(spark, base, TENDER), TENDER)
+
+
+def combined_reject_audit(spark, base):
+    """Every cell of the combined report that cleaning rejected, by row id."""
+    return audit_rows(prepared(spark, base, COMBINED), COMBINED).drop("id_procedimiento")
 
 
 def reject_hits_by_entry(spark, base):
@@ -155,8 +173,19 @@ def curated_awards(spark: SparkSession, base: str, columns: list[str] | None = N
     return cur.select("id_procedimiento", *wanted)
 
 
-def apply_award_corrections(spark, base):
-    return curated_awards(spark, base)
+def apply_award_corrections(spark, base, out=None):
+    """Merge the cleaned awards into the curated table under ``out`` and
+    return it: the latest version of every procedure."""
+    out = out or scratch_path(spark, "curated-awards")
+    return merge_into_curated(clean_table(spark, base, AWARD), f"{out}/curated", f"{out}/history")
+
+
+def curated_award_history(spark, base, out=None):
+    """Merge the cleaned awards as ``apply_award_corrections`` does and
+    return the versions that the curated table doesn't show."""
+    out = out or scratch_path(spark, "curated-awards")
+    apply_award_corrections(spark, base, out)
+    return spark.read.parquet(*committed_paths(spark, f"{out}/history"))
 
 
 def merge_into_curated(batch: DataFrame, curated: str, history: str,
@@ -168,8 +197,6 @@ def merge_into_curated(batch: DataFrame, curated: str, history: str,
     The new state is written as a new version (see ``write_snapshot``);
     rerunning the same batch leaves state and history unchanged. An error
     while reading the table stops the merge. Returns the new state."""
-    from pulcro.sources.tables import commit_batch, committed_paths, read_snapshot, snapshot_version, write_snapshot
-
     spark = batch.sparkSession
     version = snapshot_version(spark, curated)
     merged_in = batch if version == 0 else read_snapshot(spark, curated).unionByName(batch)
@@ -188,14 +215,13 @@ def merge_into_curated(batch: DataFrame, curated: str, history: str,
 
 def run_cleaning(spark: SparkSession, base: str, code: str, out: str) -> dict[str, str]:
     """Clean one format and write the cleaned table, the reject audit and
-    the correction statements (text, one per line) under ``out``. The
-    prepared table is materialized once so the three outputs share it."""
+    the correction statements (text, one per line, made from the written
+    table) under ``out``."""
     fmt = FORMATS[code]
     p = prepared(spark, base, fmt)
-    p.df = materialize(p.df)
     paths = {k: f"{out}/{k}" for k in ("cleaned", "audit", "statements")}
-    clean = cleaned(p, fmt)
-    clean.write.mode("errorifexists").parquet(paths["cleaned"])
+    cleaned(p, fmt).write.mode("errorifexists").parquet(paths["cleaned"])
+    clean = spark.read.parquet(paths["cleaned"])
     audit_rows(p, fmt).write.mode("errorifexists").parquet(paths["audit"])
     key = "id" if "id" in fmt.keys else "id_procedimiento"
     stmts = correction_statements(clean.drop(*[k for k in fmt.keys if k != key]), fmt.table, key)

@@ -8,12 +8,16 @@ frequency table per column.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulcro.operators import profile as pf
+from pulcro.session import scratch_path
 from pulcro.sources.tables import AWARDS, COMBINED, TENDERS, read_procurement
 
+log = logging.getLogger(__name__)
+
 AWARD_PROFILE_COLUMNS = [
     "ejercicio", "fecha_inicio_periodo", "fecha_termino_periodo", "tipo_procedimiento", "materia",
     "caracter_procedimiento", "nombre_adjudicado", "primer_apellido_adjudicado",
@@ -165,23 +169,17 @@ def suggested_treatments(spark, base):
     return pf.treatments(read_procurement(spark, base, AWARDS))
 
 
-def profile_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    return pf.summary(df.select(*cols), pf.value_counts(df, cols))
-
-
-def profile_award_table(spark, base):
-    df, cols = awards(spark, base)
-    return profile_summary(df, cols)
+def profile_award_table(spark, base, out=None):
+    """Profile the awards; see ``run_profile`` for what is written."""
+    return run_profile(spark, base, "F2", out or scratch_path(spark, "profile-awards"))[0]
 
 
-def profile_tender_table(spark, base):
-    df, cols = tenders(spark, base)
-    return profile_summary(df, cols)
+def profile_tender_table(spark, base, out=None):
+    return run_profile(spark, base, "F1", out or scratch_path(spark, "profile-tenders"))[0]
 
 
-def profile_combined_table(spark, base):
-    df, cols = combined(spark, base)
-    return profile_summary(df, cols)
+def profile_combined_table(spark, base, out=None):
+    return run_profile(spark, base, "FG", out or scratch_path(spark, "profile-combined"))[0]
 
 
 def run_profile(spark: SparkSession, base: str, fmt: str, out: str) -> tuple[DataFrame, list[str]]:
@@ -197,60 +195,18 @@ def run_profile(spark: SparkSession, base: str, fmt: str, out: str) -> tuple[Dat
     else:
         df, cols = combined(spark, base)
         missing = missing_listed(df, COMBINED_EXCLUDED)
+    if missing:
+        log.warning("%s lacks the listed columns %s", fmt, ", ".join(missing))
     return pf.write_profile(df, cols, out), missing
 
 
 # ------------------------------------------------------------ estimates
 
-def approx_distinct_profile(spark, base, rsd: float = 0.01, exact_below: int = 1000):
-    """Distinct counts from HyperLogLog++ sketches in one pass; columns whose
-    estimate is small are then counted exactly (cheap: few values)."""
-    df, cols = awards(spark, base)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    text = df.select(*[pf.as_text(F.col(c), types[c]).alias(c) for c in cols])
-    est = text.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first().asDict()
-    filled = [c for c in cols if est[c] > 0]
-    small = [c for c in filled if est[c] <= exact_below]
-    exact = {}
-    if small:
-        counts = pf.value_counts(text, small)
-        exact = {r["column_name"]: r["distinct_values"]
-                 for r in pf.column_totals(counts).collect()}
-    rows = [(c, int(exact.get(c, est[c]))) for c in filled if c in exact or c not in small]
-    return spark.createDataFrame(rows, "column_name string, approx_distinct bigint")
-
-
-def approx_top_values(spark, base, sample_rows: int = 200_000, candidate_share: float = 0.005,
-                      keep_share: float = 0.005):
-    """Heavy hitters per column without counting every distinct value.
-
-    1. Filled cells per column (a plain aggregate, no value shuffle).
-    2. A Bernoulli sample of about ``sample_rows`` cells per column proposes
-       candidates: values holding at least ``candidate_share`` of the
-       sample. With 200,000 sampled cells the sample share of a value
-       holding 1% deviates by 0.02 points per standard error, so a true 1%
-       value misses the 0.5% bar only with negligible probability. Small
-       columns are read whole.
-    3. Only the candidates (at most 1/candidate_share per column) are
-       counted exactly, through a broadcast semi-join, and those holding at
-       least ``keep_share`` of the column are reported.
-    """
-    df, cols = awards(spark, base)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    text = df.select(*[pf.as_text(F.col(c), types[c]).alias(c) for c in cols])
-    long = text.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
-    totals = {r[0]: r[1] for r in long.groupBy("column_name").count().collect()}
-    biggest = max(totals.values(), default=0)
-    fraction = min(1.0, sample_rows / biggest) if biggest else 1.0
-    sampled = long.sample(fraction=fraction, seed=17) if fraction < 1.0 else long
-    n_sample = sampled.groupBy("column_name").agg(F.count(F.lit(1)).alias("m"))
-    cand = (sampled.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-            .join(F.broadcast(n_sample), "column_name")
-            .where(F.col("c") >= F.lit(candidate_share) * F.col("m"))
-            .select("column_name", "value"))
-    counted = (long.join(F.broadcast(cand), ["column_name", "value"], "left_semi")
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_frequency")))
-    n = spark.createDataFrame(list(totals.items()), "column_name string, n bigint")
-    return (counted.join(F.broadcast(n), "column_name")
-            .where(F.col("approx_frequency") >= F.lit(keep_share) * F.col("n"))
-            .select("column_name", "value", "approx_frequency"))
+def approx_distinct_profile(spark, base):
+    """Estimated distinct values of every profiled award column."""
+    return pf.approx_distinct(*awards(spark, base))
+
+
+def approx_top_values(spark, base):
+    """Values that fill at least 0.5 % of a profiled award column."""
+    return pf.frequent_values(*awards(spark, base))

@@ -16,7 +16,7 @@ from pulcro.operators.ranking import rank_within
 from pulcro.plans.cleaning import clean_table, curated_awards, prepared
 from pulcro.plans.routing import AWARD, COMBINED, TENDER
 from pulcro.sources.tables import AWARDS, COMBINED as COMBINED_TABLE, TENDERS, read_procurement
-from pulcro.session import broadcast_if_small
+from pulcro.session import scratch_path
 
 
 def cleaning_yield_by_column(spark: SparkSession, base: str) -> DataFrame:
@@ -39,11 +39,12 @@ def cleaning_yield_by_column(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("raw_filled") > 0, F.lit(100.0) * nulled / F.col("raw_filled")).alias("nulled_pct"))
 
 
-def profile_cleaned_awards(spark, base):
-    """Profile of the cleaned award table (all columns but the id)."""
+def profile_cleaned_awards(spark, base, out=None):
+    """Profile of the cleaned award table (all columns but the id), written
+    under ``out`` with its frequency tables."""
     clean = clean_table(spark, base, AWARD)
     cols = [c for c in clean.columns if c != "id_procedimiento"]
-    return pf.summary(clean.select(*cols), pf.value_counts(clean, cols))
+    return pf.write_profile(clean, cols, out or scratch_path(spark, "profile-cleaned-awards"))
 
 
 UNION_COLUMNS = {
@@ -84,18 +85,13 @@ def union_cleaned_formats(spark, base):
 
 def duplicate_award_rows(spark, base):
     """Procedure ids held by more than one raw award row, with the number of
-    distinct row versions. Only the repeated ids (a small share, checked
-    before broadcasting) reach the full-row comparison."""
+    distinct row versions. Rows are compared by the digest of all cells, so
+    only ids and digests are shuffled."""
     raw = read_procurement(spark, base, AWARDS)
-    ids = (raw.groupBy("id_procedimiento").agg(F.count(F.lit(1)).alias("rows"))
-           .where(F.col("rows") > 1))
-    ids = broadcast_if_small(ids)
-    rep = raw.join(ids, "id_procedimiento")
-    cols = [c for c in raw.columns if c != "id_procedimiento"]
-    versions = (rep.groupBy("id_procedimiento", "rows", *cols).agg(F.count(F.lit(1)).alias("k"))
-                .groupBy("id_procedimiento", "rows").agg(F.count(F.lit(1)).alias("versions")))
-    return versions.select("id_procedimiento", "rows", "versions",
-                           (F.col("rows") - F.col("versions")).alias("exact_repeats"))
+    version = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("version")
+    return (raw.select("id_procedimiento", version).groupBy("id_procedimiento", "version").count()
+            .groupBy("id_procedimiento").agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("versions"))
+            .where("rows > 1").withColumn("exact_repeats", F.col("rows") - F.col("versions")))
 
 
 # Procedure ids held by several raw award rows, with their distinct versions.

@@ -1,5 +1,5 @@
-"""Session helpers: a tuned builder for local runs, the checkpoint folder,
-and size-checked broadcasting."""
+"""Session helpers: a tuned builder for local runs, the checkpoint folder
+and tables kept in it."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup (rows) this library broadcasts. Above it, joins shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pulcro") -> SparkSession:
@@ -78,12 +74,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so the join shuffles. Counting runs a job: call on lookups
-    that are already materialized or cheap to compute."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and read it back.
+    Spark then knows its size and broadcasts it in joins when it is small."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def collect_bounded(df: DataFrame, column: str, max_rows: int = 100_000) -> list:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.functions.text import norm
-from pulcro.session import collect_bounded, materialize
+from pulcro.session import collect_bounded
 
 BIGINT_COLUMNS = {"id", "id_procedimiento"}
 INT_COLUMNS = {"ejercicio", "id_entidad"}
@@ -117,7 +117,7 @@ def load_currency_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 
 class Lookups:
-    """Every lookup a cleaning run needs, normalized once per run."""
+    """Every lookup a cleaning run needs, normalized."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -126,7 +126,7 @@ class Lookups:
 
     def _get(self, key, build):
         if key not in self._cache:
-            self._cache[key] = materialize(build())
+            self._cache[key] = build()
         return self._cache[key]
 
     @property
