@@ -59,7 +59,7 @@ class _Logistic:
         weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
         weight, y = weight.astype(np.float32), y.astype(np.float32)
         w = past = np.zeros(x.shape[1] + 1, dtype=np.float32)
-        rate = np.float32(4 / (1 + float((x ** 2).sum(axis=1).max())))
+        rate = np.float32(4 / (1 + float(np.einsum("ij,ij->i", x, x).max())))
         for turn in range(turns):
             ahead = w + np.float32(turn / (turn + 3)) * (w - past)
             error = weight * (1 / (1 + np.exp(-(x @ ahead[:-1] + ahead[-1]))) - y)
@@ -99,7 +99,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, rounds: int =
             break
         for i, model in enumerate(models):
             free = np.flatnonzero(pool & (given[1 - i] < 0))
-            order = free[np.argsort(model.margin(views[i][free]))]
+            order = free[np.argsort(model.margin(views[i])[free])]
             n = int(len(free) * share)
             bad = int(round(n * (1 - good)))
             given[1 - i][order[:bad]] = 0
@@ -140,10 +140,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, i
                     [batch["y"], pa.array(list(text), pa.list_(pa.float32())),
                      pa.array(list(page), pa.list_(pa.float32()))], ["y", "text_view", "page_view"])
 
-        seen = chosen.mapInArrow(describe, "y int, text_view array<float>, page_view array<float>").toPandas()
-        y = seen["y"].fillna(-1).to_numpy(np.int64)
+        seen = chosen.mapInArrow(describe, "y int, text_view array<float>, page_view array<float>").toArrow()
+        y = seen["y"].fill_null(-1).to_numpy().astype(np.int64)
         if {0, 1} <= set(y.tolist()):
-            models, prior = co_train((np.stack(seen["text_view"]), np.stack(seen["page_view"])), y)
+            text, page = (seen[c].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+                          for c in ("text_view", "page_view"))
+            models, prior = co_train((text, page), y)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
