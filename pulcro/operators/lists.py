@@ -6,8 +6,8 @@ values are scored, and only against entries whose length allows the
 threshold at all: ``ratio`` can reach ``t`` only if
 ``200 * min(la, lb) >= t * (la + lb)``. Each entry is expanded to the value
 lengths it can match, so candidate generation is an equi-join on length
-(lossless, hash-joinable, no cross product). The list side is bounded and
-broadcast after a size check; above the bound the join shuffles on length.
+(lossless, hash-joinable, no cross product). Spark broadcasts
+the list side when it is small; otherwise the join shuffles on length.
 The LCS of the surviving pairs is the only Python step, batched through
 Arrow.
 """

@@ -6,7 +6,7 @@ normalized keys they need; the engine then
 
 1. computes every list hit for the union of all keys of all routed columns
    in one pass (distinct keys, length-band join, LCS on the pairs),
-2. materializes that hit table once and broadcasts it after a size check,
+2. stores that hit table once, so that Spark knows its size when joining,
 3. attaches the hits and catalog codes to each row with hash joins on the
    keys, and
 4. evaluates every rule's result expression in one projection.

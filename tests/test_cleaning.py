@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from pulcro.plans import cleaning as C
 from pulcro.plans import reports as R
-from pulcro.sources.tables import read_procurement
+from pulcro.sources.tables import committed_paths, read_procurement
 
 
 def test_clean_keeps_rows_and_ids(spark, base):
@@ -74,5 +74,6 @@ def test_merge_into_curated_is_idempotent(spark, tmp_path):
     later = spark.createDataFrame([(2, dt.date(2023, 1, 1), 1.0, "newer")], schema)
     third = {r["id_procedimiento"]: r["x"] for r in merge_into_curated(later, cur, hist).collect()}
     assert third == {1: "new", 2: "newer"}
-    replaced = [r["x"] for r in spark.read.parquet(hist).collect()]
-    assert replaced == ["only"]
+    # "old" lost within the first batch, "only" was replaced later; the repeated batch adds neither again
+    replaced = sorted(r["x"] for r in spark.read.parquet(*committed_paths(spark, hist)).collect())
+    assert replaced == ["old", "only"]
