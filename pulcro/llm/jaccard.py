@@ -8,8 +8,10 @@ document's prefix would meet, by its length and by how frequent its n-grams
 are, the longer it is made, and pairs of such documents must share as many
 more prefix n-grams before they are compared. A document that shares fewer
 than its most similar partner would need drops out before its text moves.
+Of the others only the rarest shared n-grams are followed, as many as are
+sure to hold one in common with every similar document.
 
-Documents that share a prefix n-gram meet in the group of the smallest of
+Documents that share such an n-gram meet in the group of the smallest of
 them. Equal sets count once. Inside a group, what is similar to its first
 member is linked at once, and only the others are compared with everyone.
 Groups that are too large for a task are split; then only the members that
@@ -134,17 +136,22 @@ def link_group(sets: list[np.ndarray], order: PrefixOrder, seek: np.ndarray, fir
     return label
 
 
-def _plausible(heads: DataFrame, percent: int) -> DataFrame:
+def _plausible(heads: DataFrame, percent: int, rarest: bool = False) -> DataFrame:
     """The rows ``(doc_id, n_shingles, gram)`` whose n-gram occurs in another
     document too, without documents that have fewer of those than the
-    smallest set similar to theirs would have to share."""
-    met = heads.groupBy("gram").count().where("count > 1").select("gram")
-    shared = materialize(heads.join(met, "gram"))
+    smallest set similar to theirs would have to share.
+
+    A document that has ``k`` of them and must share ``m`` shares one of any
+    ``k - m + 1``. With ``rarest`` only so many of its rarest ones are left:
+    the rarest n-gram that two similar documents share is among them in both."""
+    met = heads.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
+    found = (heads.join(met, "gram").groupBy("doc_id", "n_shingles")
+             .agg(F.array_sort(F.collect_list(F.struct("held", "gram"))).alias("grams")))
     smallest = F.ceil(F.col("n_shingles") * percent / 100)
-    least = F.least(1 + F.floor(smallest / _GRAMS_PER_MATCH), F.ceil(smallest * percent / 100))
-    enough = (shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
-              .where(F.col("shared") >= least).select("doc_id"))
-    return shared.join(enough, "doc_id")
+    least = F.least(1 + F.floor(smallest / _GRAMS_PER_MATCH), F.ceil(smallest * percent / 100)).cast("int")
+    kept = F.slice("grams", 1, F.size("grams") - least + 1) if rarest else F.col("grams")
+    return (found.where(F.size("grams") >= least)
+            .select("doc_id", "n_shingles", F.explode(kept["gram"]).alias("gram")))
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -176,7 +183,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_co
                        .agg(F.min("doc_id").alias("first_id")))
     heads = _plausible(sets.select("doc_id", "n_shingles", F.explode("head").alias("gram")), percent)
     heads = materialize(heads.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    heads = _plausible(heads, percent)
+    heads = materialize(_plausible(heads, percent, rarest=True))
     met = (heads.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
            .where("n > 1").drop("n"))
     members = materialize(heads.join(met, "gram").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n")))
