@@ -227,30 +227,6 @@ def _code_lookup(lookups: Lookups, name: str) -> DataFrame:
     return code_map(lookups.catalog(name))
 
 
-# Lookups up to this many rows are attached as literal maps instead of joins.
-MAX_LITERAL_ROWS = 1000
-
-
-def _small_rows(df: DataFrame):
-    rows = df.limit(MAX_LITERAL_ROWS + 1).collect()
-    return rows if len(rows) <= MAX_LITERAL_ROWS else None
-
-
-def _map_value(key: Column, mapping: dict) -> Column:
-    if not mapping:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
-    return F.when(key.isNotNull(), m[key])
-
-
-def _map_struct(key: Column, entry: dict, score: dict) -> Column:
-    if not entry:
-        return F.lit(None).cast("struct<entry:string,score:double>")
-    e = _map_value(key, entry)
-    sc = _map_value(key, {k: float(v) for k, v in score.items()}).cast("double")
-    return F.when(e.isNotNull(), F.struct(e.alias("entry"), sc.alias("score")))
-
-
 @dataclass
 class Prepared:
     """A DataFrame with every key, hit and code column a routing needs."""
@@ -297,31 +273,12 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
         keys = (df.select(F.explode(F.array(*[F.col(name) for name, _ in list_cols])).alias("n"))
                 .where(F.length("n") > 0))
         hits = stored(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists), "list-hits")
-        small = _small_rows(hits)
-        if small is not None:
-            # Few values hit a list (placeholders, mostly): attach them as
-            # literal maps, so the clean stays one narrow projection.
-            for l in lists:
-                entry = {r["n"]: r[f"hit_{l}"]["entry"] for r in small if r[f"hit_{l}"] is not None}
-                score = {r["n"]: r[f"hit_{l}"]["score"] for r in small if r[f"hit_{l}"] is not None}
-                for name, ls in list_cols:
-                    if l in ls:
-                        adds2 = _map_struct(F.col(name), entry, score)
-                        df = df.withColumn(f"{name}__hit_{l}", adds2)
-        else:
-            for name, ls in list_cols:
-                m = hits.select(F.col("n").alias(name),
-                                *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
-                df = df.join(m, name, "left")
+        for name, ls in list_cols:
+            m = hits.select(F.col("n").alias(name), *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
+            df = df.join(m, name, "left")
+    tables = {cat: stored(_code_lookup(lookups, cat), "codes") for cat in sorted({c for _, c in code_cols})}
     for name, cat in code_cols:
-        lookup = _code_lookup(lookups, cat)
-        small = _small_rows(lookup)
-        if small is not None:
-            codes = {r["n"]: r["code"] for r in small}
-            df = df.withColumn(f"{name}__code", _map_value(F.col(name), codes))
-        else:
-            df = df.join(lookup.select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")),
-                         name, "left")
+        df = df.join(tables[cat].select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")), name, "left")
     return Prepared(df, resolved, lookups)
 
 

@@ -8,15 +8,17 @@ combined report) are pre-aggregated map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulcro.operators import profile as pf
-from pulcro.operators.ranking import rank_within
 from pulcro.plans.cleaning import clean_table, curated_awards, prepared
 from pulcro.plans.routing import AWARD, COMBINED, TENDER
 from pulcro.sources.tables import AWARDS, COMBINED as COMBINED_TABLE, TENDERS, read_procurement
-from pulcro.session import scratch_path
+from pulcro.session import materialize, scratch_path
 
 
 def cleaning_yield_by_column(spark: SparkSession, base: str) -> DataFrame:
@@ -191,25 +193,30 @@ def awards_by_month(spark, base):
 
 def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[float, float]:
     """Exact quantiles by linear interpolation between order statistics at
-    position (n-1)p, from a distributed rank: only the needed order
-    statistics come back to the driver."""
-    vals = values.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
-    n = vals.count()
+    position (n-1)p. Equal values are counted first, so that a common one is
+    a single row; only the needed order statistics come back to the driver."""
+    counts = (values.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
+              .groupBy("x").agg(F.count(F.lit(1)).alias("n")))
+    parts = materialize(counts.repartitionByRange("x").withColumn("part", F.spark_partition_id()))
+    sizes = {r["part"]: r["n"] for r in parts.groupBy("part").agg(F.sum("n").alias("n")).collect()}
+    starts, n = [], 0
+    for part in sorted(sizes):  # one row per partition
+        starts.append((part, n))
+        n += sizes[part]
     if n == 0:
         return {}
-    need = set()
-    for p in probs:
-        pos = (n - 1) * p
-        need.update({int(pos) + 1, min(int(pos) + 2, n)})
-    ranked = rank_within(vals.withColumn("g", F.lit(0)), "g", [F.col("x").asc()], "r")
-    got = {r["r"]: r["x"] for r in ranked.where(F.col("r").isin(sorted(need))).collect()}
+    starts = values.sparkSession.createDataFrame(starts, "part int, start long")
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("x"))
+    ranked = parts.join(F.broadcast(starts), "part").select("x", "n", upto.alias("last"))
+    need = {min(int((n - 1) * p) + k, n) for p in probs for k in (1, 2)}
+    held = [(F.col("last") >= r) & (F.col("last") - F.col("n") < r) for r in need]
+    rows = ranked.where(reduce(or_, held)).collect()
+    got = {r: row["x"] for r in need for row in rows if row["last"] - row["n"] < r <= row["last"]}
     out = {}
     for p in probs:
-        pos = (n - 1) * p
-        lo = int(pos)
-        frac = pos - lo
+        lo = int((n - 1) * p)
         a, b = got[lo + 1], got[min(lo + 2, n)]
-        out[p] = a + (b - a) * frac
+        out[p] = a + (b - a) * ((n - 1) * p - lo)
     return out
 
 
