@@ -1,11 +1,13 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is the TF-IDF vector of its byte trigrams, hashed into a fixed number
-of slots and scaled to length one. Each language is described by a few
-clustered centroids, since one language holds several kinds of text. A text
-gets the language of the centroid with the largest cosine, and is rejected
-when that is hardly more than a text of unrelated trigrams would reach. Slot frequencies come from all learning
-texts; the clustering sees a bounded sample per language.
+A text is cut into sections of at most ``SECTION`` bytes, since a long text
+fills nearly all slots and then looks like any other. A section is the TF-IDF
+vector of its byte trigrams, hashed into a fixed number of slots and scaled to
+length one. Each language is described by a few clustered centroids, since one
+language holds several kinds of text. A text gets the language with the largest
+mean cosine over its sections, and is rejected when most of them are hardly
+nearer to a language than unrelated trigrams would be. Slot frequencies come
+from all learning texts; the clustering sees a bounded sample per language.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pulcro.llm.words import text_buffer
 
 SLOTS = 4096
+SECTION = 4096
 _LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -30,7 +33,7 @@ _LOWER[65:91] += 32
 
 @dataclass
 class LanguageModel:
-    """Slot weights, and centroids as rows with their language."""
+    """Slot weights, and centroids as rows with their language, sorted by it."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -44,26 +47,50 @@ def slot_counts(data: np.ndarray) -> np.ndarray:
     return np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(20), minlength=SLOTS)
 
 
-def _vectors(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    out = np.empty((len(offsets) - 1, SLOTS), dtype=np.float32)
-    for i in range(len(out)):
-        out[i] = slot_counts(data[offsets[i]:offsets[i + 1]])
-    out = np.log1p(out) * weights
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+def _sections(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte and end of every section. Those of one text are about
+    equally long and share two bytes, so that no trigram is lost."""
+    sizes = np.diff(offsets)
+    parts = np.maximum(-(-sizes // SECTION), 1)
+    text = np.repeat(np.arange(len(sizes)), parts)
+    k = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = offsets[text] + sizes[text] * k // parts[text]
+    ends = offsets[text] + sizes[text] * (k + 1) // parts[text] + 2
+    return text, starts, np.minimum(ends, offsets[text + 1])
+
+
+def _vectors(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray,
+             size: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts and vectors of all sections in order, ``size`` at a time."""
+    text, starts, ends = _sections(offsets)
+    for at in range(0, len(text), size):
+        out = np.stack([slot_counts(data[i:j]) for i, j in zip(starts[at:at + size], ends[at:at + size])])
+        out = np.log1p(out.astype(np.float32)) * weights
+        yield text[at:at + size], out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _add_by_text(total: np.ndarray, text: np.ndarray, rows: np.ndarray) -> None:
+    """Add the rows of each text, which stand together, to its row of ``total``."""
+    heads = np.flatnonzero(np.diff(text, prepend=-1))
+    total[text[heads]] += np.add.reduceat(rows, heads, axis=0)
 
 
 def _slot_frequencies(texts: DataFrame) -> tuple[np.ndarray, dict[str, int]]:
-    """In how many learning texts each slot occurs, and texts per language."""
+    """In how many sections of the learning texts each slot occurs, after them
+    the number of sections; and texts per language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
+        total = np.zeros(SLOTS + 1, dtype=np.int64)
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
-            for i in range(len(offsets) - 1):
-                total += slot_counts(data[offsets[i]:offsets[i + 1]]) > 0
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS, dtype=np.int32)), pa.array(total)], ["slot", "n"])
-
-    found = np.zeros(SLOTS)
+            _, starts, ends = _sections(offsets)
+            for i, j in zip(starts, ends):
+                total[:SLOTS] += slot_counts(data[i:j]) > 0
+            total[SLOTS] += len(starts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS + 1, dtype=np.int32)), pa.array(total)],
+                                         ["slot", "n"])
+
+    found = np.zeros(SLOTS + 1)
     for r in texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").sum("n").collect():
         found[r[0]] = r[1]
     return found, {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
@@ -93,7 +120,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     found, sizes = _slot_frequencies(texts)
     if not sizes:
         return LanguageModel(np.ones(SLOTS), np.zeros((0, SLOTS), np.float32), [])
-    weights = (np.log((1 + sum(sizes.values())) / (1 + found)) + 1).astype(np.float32)
+    weights = (np.log((1 + found[SLOTS]) / (1 + found[:SLOTS])) + 1).astype(np.float32)
     shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = (texts.where(place < shares[F.col("lang")])
@@ -101,7 +128,10 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         data, offsets = text_buffer(pa.array(rows["text"]))
-        x = _vectors(data, offsets, weights)
+        x = np.zeros((len(rows), SLOTS), dtype=np.float32)
+        for text, vectors in _vectors(data, offsets, weights):
+            _add_by_text(x, text, vectors)
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
         centres = _clusters(x, min(clusters, len(x)))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres.astype(np.float32))})
 
@@ -114,11 +144,15 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text", least: float = 1.3) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` of every whole text. ``score``
-    is the best cosine. Null texts and texts without a letter are ``und``
-    with score 0 and rejected. A text whose cosine is below ``least`` times
-    what its trigrams would reach in random slots keeps its nearest language
-    but is marked ``rejected``; short texts are not held to more than that."""
-    names = np.array([*model.languages, "und"], dtype=object)
+    is the best cosine, the mean over the text's sections. Null texts and texts
+    without a letter are ``und`` with score 0 and rejected. A section is far
+    from every language when its cosine is below ``least`` times what its
+    trigrams would reach in random slots. A text with more than half of its
+    sections far keeps its nearest language but is marked ``rejected``,
+    whatever its length."""
+    languages = sorted(set(model.languages))
+    firsts = [model.languages.index(lang) for lang in languages]
+    names = np.array([*languages, "und"], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -128,13 +162,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
                 far = np.ones(len(batch), dtype=bool)
                 if model.languages:
-                    x = _vectors(data, offsets, model.weights)
-                    cosines = x @ model.centroids.T
+                    cosines = np.zeros((len(batch), len(languages)))
+                    votes = np.zeros((len(batch), 2))  # sections that are far, and all
+                    for text, x in _vectors(data, offsets, model.weights):
+                        found = x @ model.centroids.T
+                        usual = x.sum(axis=1) * model.centroids.mean(axis=1)[found.argmax(axis=1)]
+                        _add_by_text(cosines, text, np.maximum.reduceat(found, firsts, axis=1))
+                        _add_by_text(votes, text, np.stack([found.max(axis=1) < least * usual, np.ones(len(x))], axis=1))
+                    cosines /= votes[:, 1:]
                     near = cosines.argmax(axis=1)
                     letters = np.array([bool(_LETTER.search(t.as_py() or "")) for t in batch.column(1)])
                     best = np.where(letters, near, best)
                     score = np.where(letters, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)
-                    far = ~letters | (score < least * x.sum(axis=1) * model.centroids.mean(axis=1)[near])
+                    far = ~letters | (2 * votes[:, 0] > votes[:, 1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score),
                      pa.array(far)], ["doc_id", "lang_pred", "score", "rejected"])

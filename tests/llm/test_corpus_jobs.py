@@ -1,9 +1,12 @@
 """Exact duplicates, packing, token counts, mixing, languages and quality."""
 
+import ast
 import hashlib
 import os
+import pydoc_data.topics
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +91,25 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {(r["lang_pred"], r["score"]) for r in language.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_long_texts_keep_their_language(spark):
+    # real English: the language manual to learn from, and the library's docstrings as one long text
+    prose = []
+    for path in sorted(Path(os.__file__).parent.glob("*.py")) + sorted(Path(os.__file__).parent.glob("[a-r]*/*.py")):
+        if "site-packages" not in path.parts and "test" not in str(path):
+            prose += [ast.get_docstring(x) or "" for x in ast.walk(ast.parse(path.read_bytes()))
+                      if isinstance(x, (ast.Module, ast.ClassDef, ast.FunctionDef))]
+    book = "\n".join(prose)[:1_000_000]
+    assert len(book) == 1_000_000
+    noise = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz  ", k=1_000_000))  # made up for the test
+    learned = [(i, text, "en") for i, text in enumerate(pydoc_data.topics.topics.values())]
+    docs = spark.createDataFrame([(1, book), (2, noise), (3, book[:3000]), (4, noise[:3000])], SCHEMA)
+    for rows in learned, [(0, "\n".join(text for _, text, _ in learned), "en")]:
+        model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        found = language.identify_languages(docs, model).collect()
+        assert {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in found} == {
+            1: ("en", False), 2: ("en", True), 3: ("en", False), 4: ("en", True)}
+
+
 def test_quality_of_unlabelled_documents(spark):
     # made-up texts: good ones are words, bad ones symbols
     rng = random.Random(3)
