@@ -65,23 +65,26 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     numbers (from 0) of lines that equal an earlier line or differ from one
     by at most ``edits`` single-character edits. Earlier means a smaller
     document id, or a smaller line number in the same document. Lines under
-    ``least_chars`` characters always stay. A null text has no lines.
+    ``least_chars`` characters, and those of no more than ``edits``, are
+    removed only when they equal an earlier line; empty lines always stay. A
+    null text has no lines.
 
     Lines are known by half of their SHA-256, so their text moves only once,
     for the verification."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("lines"))
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
     rows = (texts.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
-            .where(F.length("line") >= max(least_chars, edits + 1))
+            .where("line <> ''")
             .select(F.struct("doc_id", "line_no").alias("place"), "line", digest.alias("key")))
+    long = rows.where(F.length("line") >= max(least_chars, edits + 1))
     firsts = materialize(rows.groupBy("key").agg(F.min("place").alias("first")))
     short = F.xxhash64("line")  # tells candidates apart; the verification compares the lines themselves
-    index = rows.select(short.alias("a"), F.explode(F.array(*_index(edits))).alias("piece")).distinct()
-    probes = rows.select(short.alias("b"), F.explode(F.array(*_probes(edits))).alias("piece")).distinct()
+    index = long.select(short.alias("a"), F.explode(F.array(*_index(edits))).alias("piece")).distinct()
+    probes = long.select(short.alias("b"), F.explode(F.array(*_probes(edits))).alias("piece")).distinct()
     pairs = materialize(probes.join(index, "piece").where("a <> b")
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
-    found = _hold_back(rows.select(short.alias("short"), "line"), ends).distinct()
+    found = _hold_back(long.select(short.alias("short"), "line"), ends).distinct()
     lines = materialize(found.join(ends, "short").select("short", digest.alias("key"), "line").join(firsts, "key"))
     other = lines.select(F.col("short").alias("b"), F.col("key").alias("other"), F.col("line").alias("near"),
                          F.col("first").alias("before"))

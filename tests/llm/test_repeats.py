@@ -65,10 +65,10 @@ def test_lines_equal_all_pairs(spark, edits):
         lines.append("".join(line) or "a")
     r.shuffle(lines)
     rows = [(i, "\n".join(lines[4 * i:4 * i + 4])) for i in range(25)] + [(90, None), (91, "")]
-    flat = [(i, k, line) for i, t in rows for k, line in enumerate((t or "").split("\n")) if len(line) >= 5]
+    flat = [(i, k, line) for i, t in rows for k, line in enumerate((t or "").split("\n")) if line]
     want = {i: [] for i, _ in rows}
     for n, (i, k, line) in enumerate(flat):
-        if any(line == x or _edits(line, x) <= edits for _, _, x in flat[:n]):
+        if any(line == x or min(len(line), len(x)) >= 5 and _edits(line, x) <= edits for _, _, x in flat[:n]):
             want[i].append(k)
     docs = spark.createDataFrame(rows, SCHEMA)
     found = repeated_lines(docs, edits, least_chars=5)
@@ -79,6 +79,11 @@ def test_lines_equal_all_pairs(spark, edits):
                         for i, t in rows}
 
 
+def test_short_lines_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "Home\n\nAbout us"), (2, "Hone\n\nHome\n}\n}"), (3, "About us")], SCHEMA)
+    assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs).collect()} == {1: [], 2: [2, 4], 3: [0]}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(none).collect() == [] and repeated_lines(none).collect() == []
