@@ -77,8 +77,9 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of every document that an earlier line repeats up to one edit."""
-    return line_dedup.repeated_lines(documents(spark, base))
+    """Lines of every document that an earlier line repeats up to three edits,
+    which covers a short word that was replaced."""
+    return line_dedup.repeated_lines(documents(spark, base), edits=3)
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from pulcro.llm import queries
 from pulcro.llm.line_dedup import drop_repeated_lines, repeated_lines
 from pulcro.llm.substrings import repeated_passages
 
@@ -84,6 +85,12 @@ def test_short_lines_repeat_exactly(spark):
     assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs).collect()} == {1: [], 2: [2, 4], 3: [0]}
 
 
+def test_replaced_word_is_a_repeat(spark, tmp_path):
+    docs = [(1, "Read more about the river here"), (2, "Read more about our river here\nRead less of that river here")]
+    spark.createDataFrame(docs, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r["doc_id"]: r["removed"] for r in queries.repeated_lines(spark, str(tmp_path)).collect()} == {1: [], 2: [0]}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(none).collect() == [] and repeated_lines(none).collect() == []
