@@ -99,31 +99,10 @@ def _compare_block(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids, "links": counts, "linked": ids[label]})
 
 
-def similar_vectors(table: DataFrame, threshold: float = 0.93, recall: float = 0.995, sample_rows: int = 10_000,
-                    block_rows: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label") -> DataFrame:
-    """One row per vector: ``vec_id, n_links, component_id, kept``.
-
-    Vectors with the same label are linked when their cosine is at least
-    ``threshold``. Vectors that are null, zero, of another length than most,
-    or hold null or non-finite numbers, and those without a label, are linked
-    with nothing. The codebooks are fitted on about ``sample_rows`` vectors;
-    all vectors are indexed. ``component_id`` is the smallest id reachable
-    by links, and the vector with that id is ``kept``."""
-    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
-                        F.col(vector_col).alias("embedding"))
-    number = F.lit(float("inf"))
-    usable = (F.col("label").isNotNull() & F.col("embedding").isNotNull()
-              & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < number))
-              & F.exists("embedding", lambda v: v != 0))
-    lengths = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(
-        F.desc("count"), "size").limit(1).collect()
-    unlinked = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                F.lit(True).alias("kept")]
-    if not lengths:
-        return rows.select(*unlinked)
-    usable = F.coalesce(usable & (F.size("embedding") == lengths[0]["size"]), F.lit(False))
-    same = materialize(rows.where(usable).groupBy("label", "embedding")
+def _similar_of_length(rows: DataFrame, threshold: float, recall: float, sample_rows: int,
+                       block_rows: int) -> DataFrame:
+    """Links of usable vectors that all have one length, by an index of their own."""
+    same = materialize(rows.groupBy("label", "embedding")
                        .agg(F.min("vec_id").alias("id"), F.count("*").alias("n")))
     total = same.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(min(1.0, sample_rows / total) * (1 << 30))
@@ -168,6 +147,33 @@ def similar_vectors(table: DataFrame, threshold: float = 0.93, recall: float = 0
                         .join(groups, "id", "left")
                         .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                                 F.coalesce("component", "id").alias("component_id")))
-    linked = (rows.where(usable).join(named, ["label", "embedding"])
-              .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")))
-    return linked.unionByName(rows.where(~usable).select(*unlinked))
+    return (rows.join(named, ["label", "embedding"])
+            .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")))
+
+
+def similar_vectors(table: DataFrame, threshold: float = 0.93, recall: float = 0.995, sample_rows: int = 10_000,
+                    block_rows: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding",
+                    label_col: str = "label") -> DataFrame:
+    """One row per vector: ``vec_id, n_links, component_id, kept``.
+
+    Vectors with the same label are linked when their cosine is at least
+    ``threshold``; only vectors of one length are compared. Vectors that are
+    null, zero, or hold null or non-finite numbers, and those without a label,
+    are linked with nothing. Each length has its own index, with codebooks
+    fitted on about ``sample_rows`` vectors; all vectors are indexed. ``component_id`` is the smallest id reachable
+    by links, and the vector with that id is ``kept``."""
+    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
+                        F.col(vector_col).alias("embedding"))
+    number = F.lit(float("inf"))
+    usable = (F.col("label").isNotNull() & F.col("embedding").isNotNull()
+              & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < number))
+              & F.exists("embedding", lambda v: v != 0))
+    lengths = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    unlinked = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                F.lit(True).alias("kept")]
+    usable = F.coalesce(usable, F.lit(False))
+    found = rows.where(~usable).select(*unlinked)
+    for r in lengths:
+        same_length = rows.where(usable & (F.size("embedding") == r["size"]))
+        found = found.unionByName(_similar_of_length(same_length, threshold, recall, sample_rows, block_rows))
+    return found

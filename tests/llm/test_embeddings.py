@@ -53,3 +53,11 @@ def test_without_usable_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     assert [tuple(r) for r in similar_vectors(spark.createDataFrame([(3, None, 1)], SCHEMA)).collect()] == [
         (3, 0, 3, True)]
+
+
+def test_each_length_is_linked(spark):
+    vectors = [[1.0, 2.0, 3.0, 4.0], [1.0, 2.0, 3.0, 4.1], [4.0, -1.0, 0.0, 0.0], [1.0, 2.0], [1.0, 2.0], [3.0], [1.0] * 6]
+    table = spark.createDataFrame([(i, 0, v) for i, v in enumerate(vectors)],
+                                  "vec_id long, label int, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
