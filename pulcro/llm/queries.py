@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.llm import (
-    embeddings, exact_dedup, jaccard, language, line_dedup, mixing, packing, quality, substrings,
-    token_counts)
+    clustering, embeddings, exact_dedup, fingerprints, jaccard, language, line_dedup, mixing, packing, quality,
+    resampling, substrings, token_counts)
 from pulcro.llm.tokens import read_definition
 
 #: Target weights of the default mix; sources weigh the same.
@@ -86,3 +86,20 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 35 words that
     occur more than once."""
     return substrings.repeated_passages(documents(spark, base))
+
+
+def fingerprint_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint of every document, its likeness to the next document and to
+    a form of itself whose last half comes from there."""
+    return fingerprints.fingerprint_documents(documents(spark, base))
+
+
+def cluster_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The embeddings of 64 components in 16 clusters after three rounds."""
+    return clustering.cluster_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+
+
+def draw_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn to resemble the
+    benchmark texts."""
+    return resampling.resample(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
