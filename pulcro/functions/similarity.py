@@ -24,7 +24,6 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,13 +212,6 @@ def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
     return out
 
 
-def lcs_ratio(a, b) -> Column:
-    """``200 * LCS / (len a + len b)`` as a double Column."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    return F.lit(200.0) * lcs_length(a, b) / (F.length(a) + F.length(b))
-
-
 def keyword_partial_udf(keywords: Sequence[str], threshold: int):
     """A pandas UDF giving, per string, the index of the first keyword with
     ``partial(keyword, value) >= threshold`` (-1 when none, NULL for NULL).
@@ -244,6 +236,33 @@ def keyword_partial_udf(keywords: Sequence[str], threshold: int):
     return first_keyword
 
 
+def word_runs_like(value: str, keyword: str, threshold: int) -> list[str]:
+    """Runs of whole words of ``value`` whose length allows
+    ``ratio >= threshold`` to ``keyword``."""
+    words = value.split(" ")
+    lengths = np.cumsum([0] + [len(w) + 1 for w in words])
+    return [" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)
+            if 200 * min(n := int(lengths[j] - lengths[i]) - 1, len(keyword)) >= threshold * (n + len(keyword))]
+
+
+def word_run_udf(keywords: Sequence[str], threshold: int):
+    """A pandas UDF telling whether some run of whole words of a string has
+    ``ratio >= threshold`` to a keyword (NULL for NULL)."""
+    keys = list(keywords)
+
+    @F.pandas_udf(T.BooleanType())
+    def any_run(v: pd.Series) -> pd.Series:
+        uniq = list(pd.unique(v.dropna()))
+        pairs = {(run, k) for u in uniq for k in keys for run in word_runs_like(u, k, threshold)}
+        runs, against = zip(*pairs) if pairs else ((), ())
+        sizes = np.array([len(r) + len(k) for r, k in pairs], dtype=np.int64)
+        like = {pair for pair, ok in zip(pairs, ratio_ok(lcs_lengths(runs, against), sizes, 0, threshold)) if ok}
+        res = {u: any((run, k) in like for k in keys for run in word_runs_like(u, k, threshold)) for u in uniq}
+        return v.map(res).astype("boolean")
+
+    return any_run
+
+
 def catalog_partial_udf(entries: Sequence[str], threshold: int):
     """A pandas UDF giving, per string, the smallest catalog entry (code
     point order) with ``partial(value, entry) >= threshold``, else NULL.

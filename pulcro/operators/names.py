@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulcro.functions.similarity import keyword_partial_udf, title_strip_udf
+from pulcro.functions.similarity import keyword_partial_udf, title_strip_udf, word_run_udf
 from pulcro.functions.text import company_form, flag_long, name_norm
 
 # Legal-entity suffixes of Mexican company names, upper case with dots
@@ -42,6 +42,12 @@ def is_company(c: Column, threshold: int = 90) -> Column:
         ends | F.coalesce(fuzzy, F.lit(False)))
 
 
+def is_company_by_words(c: Column, threshold: int = 90) -> Column:
+    """True when some run of whole words has ``ratio >= threshold`` to a legal
+    suffix, so MARIA CRUZ is no company. Blank values give false."""
+    return word_run_udf(COMPANY_SUFFIXES, threshold)(company_form(c))
+
+
 def strip_titles(n: Column, threshold: int = 90) -> Column:
     """Drop leading tokens of a normalized name while they have
     ``ratio >= threshold`` to a title."""

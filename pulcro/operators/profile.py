@@ -69,16 +69,24 @@ def treatments(df: DataFrame) -> DataFrame:
     return _schema_table(df.sparkSession, rows, "column_name string, suggested_treatment string")
 
 
+def _plain_decimal(text: Column) -> Column:
+    """A number such as ``1.25E9`` or ``1.0E-5`` written without exponent."""
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.rtrim(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", ""), F.lit("0"))
+    power = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).cast("int")
+    whole = F.rpad(F.substr(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substr(digits, power + 2, F.length(digits))
+    return F.concat(sign, F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+                    .otherwise(F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))))
+
+
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """A cell as profile text: strings as stored, integers in decimal, dates
     as yyyy-mm-dd, floating point as its shortest exact decimal."""
+    text = c.cast("string")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        text = c.cast("string")  # the shortest digits, but large and small numbers with an exponent
-        places = F.when(F.abs(c) < 1, text.try_cast("decimal(38,37)").cast("string")).otherwise(
-            text.try_cast("decimal(38,9)").cast("string"))
-        plain = F.regexp_replace(F.regexp_replace(places, r"0+$", ""), r"\.$", ".0")
-        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
-    return c.cast("string")
+        return F.when(text.contains("E"), _plain_decimal(text)).otherwise(text)
+    return text
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

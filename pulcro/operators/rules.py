@@ -18,7 +18,7 @@ distinct value, not per cell.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pulcro.functions import text as tx
 from pulcro.operators.catalogs import catalog_match, code_map
 from pulcro.operators.lists import hits_by_list, reject_hits
-from pulcro.operators.names import is_company, payment_method, person_name_body
+from pulcro.operators.names import is_company, is_company_by_words, payment_method, person_name_body
 from pulcro.session import stored
 from pulcro.sources.tables import Lookups
 
@@ -101,24 +101,26 @@ def _list_only(lista: str, out: Callable[[Column], Column] | None = None,
                 list_keys=lambda c: {"n": (tx.norm(c), (lista,))}, audit=audit)
 
 
-def _person_name() -> Rule:
+def _person_name(names: str = "nombre", company: Callable[[Column], Column] = is_company) -> Rule:
+    """Names tested against the reject lists ``names`` and ``domicilios``."""
+
     def early_null(c):
         return tx.is_number_text(c) | tx.has_digit(c)
 
     def result(c, ctx):
-        hit = ctx.hit("n", "nombre").isNotNull() | ctx.hit("n", "domicilios").isNotNull()
+        hit = ctx.hit("n", names).isNotNull() | ctx.hit("n", "domicilios").isNotNull()
         return (F.when(early_null(c) | hit, F.lit(None))
-                .when(is_company(c), F.lit(None))
+                .when(company(c), F.lit(None))
                 .otherwise(person_name_body(c)))
 
     def audit(c, ctx):
-        hn, hd = ctx.hit("n", "nombre"), ctx.hit("n", "domicilios")
+        hn, hd = ctx.hit("n", names), ctx.hit("n", "domicilios")
         fired = ~early_null(c) & (hn.isNotNull() | hd.isNotNull())
-        lista = F.when(hn.isNotNull(), F.lit("nombre")).otherwise(F.lit("domicilios"))
+        lista = F.when(hn.isNotNull(), F.lit(names)).otherwise(F.lit("domicilios"))
         return F.when(fired, _audit("reject_list", lista, F.coalesce(hn, hd)))
 
     return Rule(name="person_name", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), ("nombre", "domicilios"))}, audit=audit)
+                list_keys=lambda c: {"n": (tx.norm(c), (names, "domicilios"))}, audit=audit)
 
 
 def _person_name_draft() -> Rule:
@@ -221,6 +223,27 @@ RULES: dict[str, Rule] = {
 }
 
 
+#: Repairs of known quirks that a cleaning run can switch on, each alone.
+REPAIRS = {
+    "surname_lists": "surnames are tested against the reject lists of surnames, not of first names",
+    "whole_word_suffixes": "only whole words make a person's name a company's",
+    "postal_decimals": "postal codes lose a final .0 before they are judged",
+}
+
+
+def repaired_rule(column: str, rule: str, repairs: Collection[str]) -> Rule:
+    """The rule called ``rule`` for ``column`` with some of ``REPAIRS``."""
+    if unknown := set(repairs) - set(REPAIRS):
+        raise ValueError(f"unknown repairs: {sorted(unknown)}")
+    if rule == "person_name" and {"surname_lists", "whole_word_suffixes"} & set(repairs):
+        own = [name for name in ("primer_apellido", "segundo_apellido") if column.startswith(name)]
+        names = own[0] if own and "surname_lists" in repairs else "nombre"
+        return _person_name(names, is_company_by_words if "whole_word_suffixes" in repairs else is_company)
+    if rule == "postal_code" and "postal_decimals" in repairs:
+        return _native("postal_code", tx.postal_code_without_decimals)
+    return RULES[rule]
+
+
 def _code_lookup(lookups: Lookups, name: str) -> DataFrame:
     if name == "alias_moneda":
         return lookups.aliases
@@ -247,11 +270,12 @@ class Prepared:
                 for out, src, rule in self.routing if rule.audit is not None]
 
 
-def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Lookups) -> Prepared:
+def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str | Rule]], lookups: Lookups) -> Prepared:
     """Attach to ``df`` the key, list-hit and code columns needed to apply
-    ``routing``, a sequence of ``(output column, source column, rule name)``.
+    ``routing``, a sequence of ``(output column, source column, rule)``; a
+    rule is given by its name in ``RULES`` or itself.
     """
-    resolved = [(out, src, RULES[rule]) for out, src, rule in routing]
+    resolved = [(out, src, RULES[rule] if isinstance(rule, str) else rule) for out, src, rule in routing]
     list_cols: list[tuple[str, tuple[str, ...]]] = []
     code_cols: list[tuple[str, str]] = []
     adds = {}
@@ -282,7 +306,7 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Loo
     return Prepared(df, resolved, lookups)
 
 
-def apply_rules(df: DataFrame, routing: Sequence[tuple[str, str, str]], lookups: Lookups,
+def apply_rules(df: DataFrame, routing: Sequence[tuple[str, str, str | Rule]], lookups: Lookups,
                 keep: Sequence[str] = ()) -> DataFrame:
     """``df`` cleaned by ``routing``: the ``keep`` columns unchanged, then
     one column per routed output, in routing order."""

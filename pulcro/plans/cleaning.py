@@ -9,26 +9,32 @@ Row count and ids are kept; repeated rows stay repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pulcro.operators.profile import as_text
 from pulcro.operators.rules import Prepared, prepare
 from pulcro.plans.routing import AWARD, COMBINED, FORMATS, TENDER, Format
-from pulcro.session import materialize, scratch_path
+from pulcro.session import dealt_out, scratch_path, stored
 from pulcro.sources.tables import (
-    Lookups, commit_batch, committed_paths, read_procurement, read_snapshot, snapshot_version, write_snapshot)
+    Lookups, batch_number, batch_paths, glob_paths, read_procurement)
 
 
 def prepared(spark: SparkSession, base: str, fmt: Format, lookups: Lookups | None = None,
-             raw: DataFrame | None = None, columns: list[str] | None = None) -> Prepared:
+             raw: DataFrame | None = None, columns: list[str] | None = None,
+             repairs: Collection[str] = ()) -> Prepared:
     """The raw table with everything its routing needs attached. With
     ``columns``, only those cleaned columns are routed, so list hits and
-    lookups for the others are never computed."""
+    lookups for the others are never computed. ``repairs`` switches on some of
+    ``pulcro.operators.rules.REPAIRS``."""
     raw = raw if raw is not None else read_procurement(spark, base, fmt.table)
-    routing = fmt.routing(raw)
+    routing = fmt.routing(raw, repairs)
     if columns is not None:
         routing = [r for r in routing if r[0] in set(columns)]
-    return prepare(raw, routing, lookups or Lookups(spark, base))
+    return prepare(dealt_out(raw), routing, lookups or Lookups(spark, base))
 
 
 def cleaned(p: Prepared, fmt: Format) -> DataFrame:
@@ -64,20 +70,34 @@ def _run(spark: SparkSession, base: str, code: str, out: str | None) -> DataFram
 # ------------------------------------------------------------------ audit
 
 AUDIT_COLUMNS = ["column_name", "raw_value", "reason", "lista", "entry", "score"]
+REJECTED = "__rejected"
 
 
-def audit_rows(p: Prepared, fmt: Format) -> DataFrame:
-    """One row per rejected cell: ``keys``, column, raw value, reason, list,
-    matching entry and score."""
+def _rejected(p: Prepared) -> Column:
+    """The rejected cells of a row, as an array of structs."""
     items = []
     for out, src, a in p.audits():
         s = F.struct(F.lit(out).alias("column_name"), F.col(src).cast("string").alias("raw_value"),
                      a.getField("reason").alias("reason"), a.getField("lista").alias("lista"),
                      a.getField("entry").alias("entry"), a.getField("score").alias("score"))
         items.append(F.when(a.isNotNull(), s))
-    cells = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return (p.df.select(*[F.col(k) for k in fmt.keys], F.explode(cells).alias("a"))
-            .select(*fmt.keys, *[F.col(f"a.{c}").alias(c) for c in AUDIT_COLUMNS]))
+    return F.array_compact(F.array(*items)).alias(REJECTED)
+
+
+def rejected_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per rejected cell: ``keys``, column, raw value, reason, list,
+    matching entry and score."""
+    return (rows.select(*keys, F.explode(REJECTED).alias("a"))
+            .select(*keys, *[F.col(f"a.{c}").alias(c) for c in AUDIT_COLUMNS]))
+
+
+def audit_rows(p: Prepared, fmt: Format) -> DataFrame:
+    return rejected_cells(p.df.select(*fmt.keys, _rejected(p)), fmt.keys)
+
+
+def evaluated(p: Prepared, fmt: Format) -> DataFrame:
+    """The cleaned rows with their rejected cells, computed once and stored."""
+    return stored(p.df.select(*fmt.keys, *p.results(), _rejected(p)), f"evaluated-{fmt.code}")
 
 
 def award_reject_audit(spark, base):
@@ -104,21 +124,27 @@ def reject_hits_by_entry(spark, base):
 
 # ------------------------------------------------------------ statements
 
-def sql_literal(c: Column, dtype: str) -> Column:
-    """A cleaned value as a SQL literal: NULL bare, integers bare, amounts
-    with two decimals, text and dates quoted with inner quotes doubled."""
-    if dtype == "int":
-        lit = c.cast("string")
-    elif dtype == "double":
-        lit = F.format_string("%.2f", c)
-    else:
-        lit = F.concat(F.lit("'"), F.replace(F.regexp_replace(c.cast("string"), r"\R", " "), F.lit("'"), F.lit("''")), F.lit("'"))
+def sql_literal(c: Column, dtype: T.DataType) -> Column:
+    """A cleaned value as a SQL literal that reads back as the same value:
+    NULL bare, numbers bare without an exponent, text and dates quoted with
+    inner quotes doubled."""
+    lit = as_text(c, dtype)
+    if isinstance(dtype, (T.StringType, T.DateType)):
+        lit = F.concat(F.lit("'"), F.replace(lit, F.lit("'"), F.lit("''")), F.lit("'"))
     return F.coalesce(lit, F.lit("NULL"))
 
 
+def on_one_line(statement: Column) -> Column:
+    """A statement without line breaks, which can only stand in text literals:
+    each becomes a concatenation with ``chr``, the same value to the database."""
+    for code in (10, 13):
+        statement = F.replace(statement, F.lit(chr(code)), F.lit(f"' || chr({code}) || '"))
+    return statement
+
+
 def correction_statements(clean: DataFrame, table: str, key: str = "id_procedimiento") -> DataFrame:
     """``(key, statement)``: one keyed UPDATE per cleaned row."""
-    types = {f.name: f.dataType.simpleString() for f in clean.schema.fields}
+    types = {f.name: f.dataType for f in clean.schema.fields}
     parts = []
     for c in clean.columns:
         if c == key:
@@ -177,53 +203,98 @@ def apply_award_corrections(spark, base, out=None):
     """Merge the cleaned awards into the curated table under ``out`` and
     return it: the latest version of every procedure."""
     out = out or scratch_path(spark, "curated-awards")
-    return merge_into_curated(clean_table(spark, base, AWARD), f"{out}/curated", f"{out}/history")
+    merge_into_curated(clean_table(spark, base, AWARD), out)
+    return read_curated(spark, out)
 
 
 def curated_award_history(spark, base, out=None):
     """Merge the cleaned awards as ``apply_award_corrections`` does and
     return the versions that the curated table doesn't show."""
     out = out or scratch_path(spark, "curated-awards")
-    apply_award_corrections(spark, base, out)
-    return spark.read.parquet(*committed_paths(spark, f"{out}/history"))
-
-
-def merge_into_curated(batch: DataFrame, curated: str, history: str,
-                       key: str = "id_procedimiento") -> DataFrame:
-    """Upsert a batch of cleaned rows into the curated parquet table at
-    ``curated``: new ids are inserted, an existing id keeps its latest
-    version, and every other version, whether replaced, beaten within the
-    batch or arrived late, goes to ``history`` (read with ``committed_paths``).
-    The new state is written as a new version (see ``write_snapshot``);
-    rerunning the same batch leaves state and history unchanged. An error
-    while reading the table stops the merge. Returns the new state."""
+    merge_into_curated(clean_table(spark, base, AWARD), out)
+    return read_history(spark, out)
+
+
+#: Ids in one part of the curated table. A merge rewrites only the parts that
+#: its batch touches; new procedures have the highest ids.
+PART_IDS = 1_000_000
+
+
+def merge_into_curated(batch: DataFrame, out: str, key: str = "id_procedimiento",
+                       updated: str = "fecha_actualizacion", amount: str = "monto_contrato_con_impuestos",
+                       part_ids: int = PART_IDS) -> None:
+    """Upsert a batch of cleaned rows into the curated table at ``out``.
+
+    The table holds every version of every ``key`` once; ``replaced_at`` is
+    null for the one shown: the later ``updated`` (NULL oldest), then the
+    larger ``amount`` (NULL smallest), then a digest of the row. All versions
+    of a range of ids lie in one folder, and a merge writes the ranges it
+    touches anew in one write of its own. So whenever it stops, the table shows
+    either none or all of the batch, merging the batch again changes nothing
+    more, and other batches may come in between."""
     spark = batch.sparkSession
-    version = snapshot_version(spark, curated)
-    merged_in = batch if version == 0 else read_snapshot(spark, curated).unionByName(batch)
-    merged_in = materialize(merged_in.distinct())
-    state = materialize(latest_versions(merged_in, key))
-    old = merged_in.exceptAll(state.select(merged_in.columns))
-    earlier = committed_paths(spark, history)[:version]  # a retry repeats the last one under the same number
-    if earlier:
-        old = old.subtract(spark.read.parquet(*earlier).select(old.columns))
-    commit_batch(old.withColumn("replaced_at", F.current_timestamp()), history, version)
-    write_snapshot(state, curated)
-    return read_snapshot(spark, curated)
+    done = batch_paths(spark, out)
+    part = F.coalesce(F.floor(F.col(key) / part_ids), F.lit(0)).alias("part")
+    version = F.sha2(F.to_json(F.struct(*batch.columns)), 256).alias("version")
+    # Exact repeats collapse within their tasks, before the rows are shuffled by id.
+    new = stored(batch.select("*", version).dropDuplicates([key, "version"])
+                 .withColumn("replaced_at", F.lit(None).cast("timestamp")), "merge-batch")
+    touched = {r["part"] for r in new.select(part).distinct().collect()}
+    old = [path for number, path in _part_folders(spark, out).items() if number in touched]
+    rows = new.unionByName(spark.read.parquet(*old)) if old else new
+    place = [part, F.pmod(F.xxhash64(key), F.lit(8)).alias("slot")]
+    rows = rows.select("*", *place).repartition("part", "slot")
+    ids = ["part", "slot", key]
+    copy = F.row_number().over(Window.partitionBy(*ids, "version").orderBy(F.asc_nulls_last("replaced_at")))
+    rank = F.struct(F.col(updated), F.col(amount), F.col("version"))
+    rows = rows.withColumn("copy", copy).where("copy = 1").withColumn("latest", F.max(rank).over(Window.partitionBy(*ids)))
+    replaced = F.when(F.col("latest.version") != F.col("version"), F.coalesce("replaced_at", F.current_timestamp()))
+    state = rows.withColumn("replaced_at", replaced).drop("slot", "copy", "latest")
+    folder = f"{out.rstrip('/')}/batch={batch_number(done[-1]) + 1 if done else 0:012d}"
+    state.write.mode("overwrite").partitionBy("part").parquet(folder)
+
+
+def _part_folders(spark: SparkSession, out: str) -> dict[int, str]:
+    """The newest complete folder of each range of ids."""
+    done = {batch_number(path) for path in batch_paths(spark, out)}
+    found = sorted(path for path in glob_paths(spark, f"{out.rstrip('/')}/batch=*/part=*") if batch_number(path) in done)
+    return {int(path.rsplit("part=", 1)[1]): path for path in found}
+
+
+def _versions(spark: SparkSession, out: str) -> DataFrame:
+    folders = _part_folders(spark, out)
+    if not folders:
+        raise FileNotFoundError(f"no curated table at {out}")
+    return spark.read.parquet(*folders.values()).drop("version")
+
+
+def read_curated(spark: SparkSession, out: str) -> DataFrame:
+    """The version shown of every id in the curated table at ``out``."""
+    return _versions(spark, out).where("replaced_at is null").drop("replaced_at")
+
+
+def read_history(spark: SparkSession, out: str) -> DataFrame:
+    """All other versions, with the time a merge found them replaced."""
+    return _versions(spark, out).where("replaced_at is not null")
 
 
 # ------------------------------------------------------------------ runs
 
-def run_cleaning(spark: SparkSession, base: str, code: str, out: str) -> dict[str, str]:
+def run_cleaning(spark: SparkSession, base: str | None, code: str, out: str, raw: DataFrame | None = None,
+                 lookups: Lookups | None = None, repairs: Collection[str] = ()) -> dict[str, str]:
     """Clean one format and write the cleaned table, the reject audit and
-    the correction statements (text, one per line, made from the written
-    table) under ``out``."""
+    the correction statements (text, one per line) under ``out``.
+
+    The rows come from the format's table under ``base`` or from ``raw``, the
+    lists and catalogs from ``base`` or ``lookups``."""
     fmt = FORMATS[code]
-    p = prepared(spark, base, fmt)
+    rows = evaluated(prepared(spark, base, fmt, lookups, raw, repairs=repairs), fmt)
     paths = {k: f"{out}/{k}" for k in ("cleaned", "audit", "statements")}
-    cleaned(p, fmt).write.mode("errorifexists").parquet(paths["cleaned"])
-    clean = spark.read.parquet(paths["cleaned"])
-    audit_rows(p, fmt).write.mode("errorifexists").parquet(paths["audit"])
+    clean = rows.drop(REJECTED)
+    clean.write.mode("errorifexists").parquet(paths["cleaned"])
+    rejected_cells(rows, fmt.keys).write.mode("errorifexists").parquet(paths["audit"])
     key = "id" if "id" in fmt.keys else "id_procedimiento"
     stmts = correction_statements(clean.drop(*[k for k in fmt.keys if k != key]), fmt.table, key)
-    stmts.select("statement").write.mode("errorifexists").text(paths["statements"])
+    (stmts.select(on_one_line(F.col("statement")).alias("statement"))
+     .write.mode("errorifexists").text(paths["statements"]))
     return paths

@@ -9,8 +9,12 @@ Columns a format does not route are not emitted.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from pulcro.operators.rules import Rule, repaired_rule
+
 # Rule for every routed column name (all formats).
 COLUMN_RULES = {
     "ejercicio": "year",
@@ -159,17 +163,18 @@ class Format:
         self.keys = keys
         self.columns = columns
 
-    def routing(self, df: DataFrame) -> list[tuple[str, str, str]]:
+    def routing(self, df: DataFrame, repairs: Collection[str] = ()) -> list[tuple[str, str, Rule]]:
         """``(output, source, rule)`` for each cleaned column, resolving
         alternate spellings against the table. A routed column the table
-        lacks under every spelling is an error."""
+        lacks under every spelling is an error. ``repairs`` are explained in
+        ``pulcro.operators.rules.REPAIRS``."""
         have = set(df.columns)
         out = []
         for c in self.columns:
             src = next((s for s in [c, *ALTERNATE_SOURCES.get(c, [])] if s in have), None)
             if src is None:
                 raise KeyError(f"{self.table} has no column {c}")
-            out.append((c, src, rule_for(c)))
+            out.append((c, src, repaired_rule(c, rule_for(c), repairs)))
         return out
 
 

@@ -82,6 +82,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` in at least one partition per core. A small table often lies in
+    one piece, and rules that work hard on every cell would keep one core
+    busy; a large one is in more pieces already and stays as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def collect_bounded(df: DataFrame, column: str, max_rows: int = 100_000) -> list:
     """Values of one column of a small lookup, refusing unbounded input."""
     rows = df.select(column).limit(max_rows + 1).collect()

@@ -10,13 +10,13 @@ de-duplicated, ready to broadcast.
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.functions.text import norm
-from pulcro.session import collect_bounded
+from pulcro.session import collect_bounded, scratch_path
 
 BIGINT_COLUMNS = {"id", "id_procedimiento"}
 INT_COLUMNS = {"ejercicio", "id_entidad"}
@@ -107,25 +107,45 @@ def load_list_file(spark: SparkSession, path: str, lista: str) -> DataFrame:
 
 
 def load_currency_aliases(spark: SparkSession, base: str) -> DataFrame:
-    """Normalized alias to currency code. An alias listed under both codes
+    """Normalized alias to currency code, from the alias table."""
+    return currency_aliases(spark.read.parquet(table_path(base, "alias_moneda")))
+
+
+def load_alias_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The same from UTF-8 text files, one alias per line, given per currency
+    code."""
+    rows = [spark.read.text(path).select(F.col("value").alias("alias"), F.lit(code).alias("codigo"))
+            for code, path in paths.items()]
+    return currency_aliases(reduce(DataFrame.unionByName, rows))
+
+
+def currency_aliases(rows: DataFrame) -> DataFrame:
+    """``(n, code)`` from ``(alias, codigo)``. An alias listed under both codes
     maps to MXN, which is tried first."""
-    df = spark.read.parquet(table_path(base, "alias_moneda"))
     prio = F.when(F.col("codigo") == "MXN", 0).when(F.col("codigo") == "USD", 1)
-    return (df.select(norm("alias").alias("n"), prio.alias("prio"), "codigo")
+    return (rows.select(norm("alias").alias("n"), prio.alias("prio"), "codigo")
             .where((F.col("n") != "") & F.col("prio").isNotNull())
             .groupBy("n").agg(F.min_by("codigo", "prio").alias("code")))
 
 
 class Lookups:
-    """Every lookup a cleaning run needs, normalized."""
+    """Every lookup a cleaning run needs, normalized.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Lookups are read from the tables under ``base`` unless given: reject lists
+    as ``(lista, entry)``, aliases as ``(n, code)``, and catalogs by name as
+    ``(clave, entry)``, in the shapes that the loaders above return."""
+
+    def __init__(self, spark: SparkSession, base: str | None = None, reject_lists: DataFrame | None = None,
+                 aliases: DataFrame | None = None, catalogs: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
-        self._cache: dict[str, DataFrame] = {}
+        given = {"lists": reject_lists, "aliases": aliases, **(catalogs or {})}
+        self._cache = {name: df for name, df in given.items() if df is not None}
 
     def _get(self, key, build):
         if key not in self._cache:
+            if self.base is None:
+                raise ValueError(f"this rule needs {key}: pass it to Lookups, or the folder that holds the tables")
             self._cache[key] = build()
         return self._cache[key]
 
@@ -149,93 +169,56 @@ class Lookups:
         return self._cache[key]
 
 
-# ------------------------------------------------- markers and snapshots
-
-def _path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+# ------------------------------------------------- numbered batches
 
-def _markers(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Name and path of the complete markers in a folder. Empty files, left
-    by a writer that stopped halfway, don't count."""
-    fs, p = _path(spark, folder)
-    if not fs.exists(p):
-        return {}
-    return {st.getPath().getName(): st.getPath().toString() for st in fs.listStatus(p)
-            if st.getLen() > 0 and not st.getPath().getName().startswith(".")}
+def write_batch(df: DataFrame, out: str, number: int) -> str:
+    """Write ``df`` as batch ``number`` under ``out``. Writing a batch again,
+    after a stop or a replay, replaces it. Returns its folder."""
+    folder = f"{out.rstrip('/')}/batch={number:012d}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
-def _mark(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Write a marker under a hidden name, then rename it into place."""
-    fs, hidden = _path(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
-    out = fs.create(hidden, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(hidden, _path(spark, f"{folder}/{name}-{uuid.uuid4().hex}")[1]):
-        raise RuntimeError(f"could not complete the marker {folder}/{name}")
+def batch_paths(spark: SparkSession, out: str, marker: str = "_SUCCESS") -> list[str]:
+    """Folders of the batches under ``out`` that Spark finished writing, oldest
+    first."""
+    found = glob_paths(spark, f"{out.rstrip('/')}/batch=*/{marker}")
+    return sorted(path[:-len(marker) - 1] for path in found)
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a small marker file, read through the Hadoop file system
-    (Spark's file sources skip names starting with an underscore)."""
-    fs, p = _path(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern, on any file system Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
 
 
-def commit_batch(df: DataFrame, out: str, batch_id: int) -> bool:
-    """Write one numbered batch to ``out`` exactly once. Returns False when
-    that number was already committed."""
-    spark = df.sparkSession
-    if any(name.startswith(f"{batch_id:012d}-") for name in _markers(spark, f"{out}/_commits")):
-        return False
-    attempt = f"{out}/data/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
-    _mark(spark, f"{out}/_commits", f"{batch_id:012d}", attempt)
-    return True
-
-
-def committed_paths(spark: SparkSession, out: str) -> list[str]:
-    """Where the committed batches under ``out`` lie, in order."""
-    found = _markers(spark, f"{out}/_commits")
-    return [read_marker(spark, found[name]) for name in sorted(found)]
-
-
-def snapshot_version(spark: SparkSession, target: str) -> int:
-    """Number of the current version of a snapshot, 0 if there is none yet.
-    A table that can't be read is an error, not an absent one."""
-    return max((int(name.split("-")[0]) for name in _markers(spark, f"{target.rstrip('/')}/_commits")), default=0)
+def batch_number(path: str) -> int:
+    return int(path.rsplit("batch=", 1)[1].split("/")[0])
 
 
 def write_snapshot(df: DataFrame, target: str, expected_rows: int | None = None) -> str:
-    """Write ``df`` as a new version of the parquet snapshot at ``target``
-    and make it current only once complete and its row count checked.
-
-    Every version has a folder and, when complete, a marker of its own; the
-    marker with the highest number is the current one. Nothing is replaced,
-    so a crash at any point leaves the version before it readable. Returns
-    the version's path."""
-    spark, target = df.sparkSession, target.rstrip("/")
-    version = snapshot_version(spark, target) + 1
-    path = f"{target}/version={version}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path).count()
+    """Copy ``df`` to a new version of the snapshot at ``target``. The version
+    counts once its number of rows is checked and written beside it, so a stop
+    or a wrong count leaves the version before it in place. Returns the
+    version's folder."""
+    spark = df.sparkSession
+    done = batch_paths(spark, target, "rows/_SUCCESS")
+    folder = f"{target.rstrip('/')}/batch={batch_number(done[-1]) + 1 if done else 0:012d}"
+    df.write.mode("overwrite").parquet(f"{folder}/data")
+    written = spark.read.parquet(f"{folder}/data").count()
     if expected_rows is not None and written != expected_rows:
         raise RuntimeError(f"snapshot has {written} rows, source {expected_rows}")
-    _mark(spark, f"{target}/_commits", f"{version:012d}", path)
-    return path
+    spark.createDataFrame([(written,)], "rows long").write.mode("overwrite").parquet(f"{folder}/rows")
+    return folder
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of a snapshot written by ``write_snapshot``."""
-    paths = committed_paths(spark, target.rstrip("/"))
-    if not paths:
+    """The newest complete version of a snapshot."""
+    done = batch_paths(spark, target, "rows/_SUCCESS")
+    if not done:
         raise FileNotFoundError(f"no complete snapshot at {target}")
-    return spark.read.parquet(paths[-1])
+    return spark.read.parquet(f"{done[-1]}/data")
 
 
 def load_catalogs_query(spark: SparkSession, base: str) -> DataFrame:
@@ -253,8 +236,6 @@ def snapshot_award_table(spark: SparkSession, base: str, target: str | None = No
     schema, check the written row count against the source and return the
     snapshot. The source here is the exported table under ``base``; with a
     live database use ``read_jdbc_table`` as the source instead."""
-    from pulcro.session import scratch_path
-
     src = read_procurement(spark, base, AWARDS)
     expected = src.count()
     target = target or scratch_path(spark, "snapshot-procedimientos_adj")

@@ -3,16 +3,14 @@ value-count jobs.
 
 New award rows arrive as parquet files. The cleaning and audit streams run
 the batch cleaner on every micro-batch (lookups are static and reloaded per
-batch, list hits are scored for the batch's distinct keys) and hand the
-result to a committed-batch sink: each batch is written to a fresh attempt
-folder and then committed by a small marker file naming it. A batch replayed
-after a failure finds its marker and is skipped, or, if it never committed,
-is written again to a new folder; readers only see committed attempts. With
-Spark's offset log in the checkpoint this gives exactly-once output across
-stops and restarts.
+batch, list hits are scored for the batch's distinct keys) and write the
+result to one folder per batch number. A batch that Spark replays after a
+failure replaces its own folder, and readers take only folders that were
+written completely. With Spark's offset log in the checkpoint this gives
+exactly-once output across stops and restarts.
 
 The value-count stream is a stateful streaming aggregation; each trigger
-commits the complete count table as a new version.
+writes the complete count table as a new batch.
 """
 
 from __future__ import annotations
@@ -22,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.operators import profile as pf
-from pulcro.plans.cleaning import audit_rows, cleaned, prepared
+from pulcro.plans.cleaning import REJECTED, evaluated, prepared, rejected_cells
 from pulcro.plans.profiling import AWARD_PROFILE_COLUMNS
 from pulcro.plans.routing import AWARD
 from pulcro.session import scratch_path
 from pulcro.sources.tables import (
-    AWARDS, Lookups, commit_batch, committed_paths, declared, table_path)
+    AWARDS, Lookups, batch_paths, declared, table_path, write_batch)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,16 +50,16 @@ def read_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_committed(spark: SparkSession, out: str, schema=None) -> DataFrame:
-    """Every committed batch under ``out``, as one table."""
-    paths = committed_paths(spark, out)
+    """Every complete batch under ``out``, as one table."""
+    paths = batch_paths(spark, out)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*paths)
 
 
 def read_latest(spark: SparkSession, out: str, schema=None) -> DataFrame:
-    """The last committed version under ``out`` (complete-mode outputs)."""
-    paths = committed_paths(spark, out)
+    """The last complete batch under ``out`` (complete-mode outputs)."""
+    paths = batch_paths(spark, out)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(paths[-1])
@@ -81,9 +79,9 @@ def start_award_cleaning(spark: SparkSession, source: str, lookups_base: str, ou
     it again later (or continuously) to pick up where it stopped."""
 
     def handle(batch: DataFrame, batch_id: int):
-        p = prepared(spark, lookups_base, AWARD, lookups=Lookups(spark, lookups_base), raw=batch)
-        commit_batch(cleaned(p, AWARD), f"{out}/cleaned", batch_id)
-        commit_batch(audit_rows(p, AWARD), f"{out}/audit", batch_id)
+        rows = evaluated(prepared(spark, lookups_base, AWARD, lookups=Lookups(spark, lookups_base), raw=batch), AWARD)
+        write_batch(rows.drop(REJECTED), f"{out}/cleaned", batch_id)
+        write_batch(rejected_cells(rows, AWARD.keys), f"{out}/audit", batch_id)
 
     _run(read_stream(spark, source), handle, checkpoint)
 
@@ -109,13 +107,13 @@ def stream_reject_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def start_value_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Running value frequencies of the profiled award columns; each trigger
-    commits the complete count table."""
+    writes the complete count table."""
     stream = read_stream(spark, source)
     cols = [c for c in AWARD_PROFILE_COLUMNS if c in stream.columns]
     counts = pf.value_counts(stream, cols)
 
     def handle(batch: DataFrame, batch_id: int):
-        commit_batch(batch, out, batch_id)
+        write_batch(batch, out, batch_id)
 
     _run(counts, handle, checkpoint, mode="complete")
 
