@@ -16,7 +16,7 @@ from pulcro.functions.text import day_first_numbers, parse_report_date, swap_fir
 def month_first_offices(rows: DataFrame, office: str, columns: list[str]) -> DataFrame:
     """Offices with more dates that only make sense month first than dates that
     only make sense day first, over all ``columns``."""
-    cells = rows.where(F.col(office).isNotNull()).select(office, *columns).unpivot([office], columns, "name", "cell")
+    cells = rows.where(F.col(office).isNotNull()).select(office, F.explode(F.array(*columns)).alias("cell"))
     first, second = day_first_numbers("cell")
     speaks = (F.when(first.between(13, 31) & second.between(1, 12), -1)
               .when(second.between(13, 31) & first.between(1, 12), 1))
@@ -30,8 +30,8 @@ def month_first_repairs(rows: DataFrame, key: str, office: str, columns: list[st
     they are."""
     columns = columns or [c for c in rows.columns if c.startswith("fecha_")]
     offices = month_first_offices(rows, office, columns)
-    cells = (rows.select(key, office, *columns).join(offices, office)
-             .unpivot([key, office], columns, "column_name", "raw_value").where("raw_value is not null"))
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+    cells = rows.join(offices, office).select(key, office, F.inline(named)).where("raw_value is not null")
     read = cells.select(key, "column_name", office, "raw_value", parse_report_date("raw_value").alias("default_date"),
                         parse_report_date(swap_first_numbers("raw_value")).alias("repaired_date"))
     return read.where(~F.col("default_date").eqNullSafe(F.col("repaired_date")))
