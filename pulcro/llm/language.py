@@ -12,21 +12,20 @@ from all learning texts; the clustering sees a bounded sample per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulcro.llm.words import text_buffer
 
 SLOTS = 4096
 SECTION = 4096
-_LETTER = re.compile(r"[^\W\d_]")
+_HAS_LETTER = r"\p{L}"
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 
@@ -112,26 +111,38 @@ def _clusters(x: np.ndarray, k: int, turns: int = 12) -> np.ndarray:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 4,
                     per_language: int = 1000) -> LanguageModel:
     """Learn from the rows that have a text with a letter and a language.
-    Centroids come from about ``per_language`` different texts of each
-    language, chosen by their hash; everything else is counted over all rows.
-    Without such rows the model knows no language."""
+    Centroids come from at most ``per_language`` different texts of each
+    language, those with the smallest hashes; everything else is counted over
+    all rows. Without such rows the model knows no language."""
     texts = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+             .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)))
     found, sizes = _slot_frequencies(texts)
     if not sizes:
         return LanguageModel(np.ones(SLOTS), np.zeros((0, SLOTS), np.float32), [])
     weights = (np.log((1 + found[SLOTS]) / (1 + found[:SLOTS])) + 1).astype(np.float32)
-    shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (texts.where(place < shares[F.col("lang")])
-              .withColumn("same", F.xxhash64("text")).dropDuplicates(["lang", "same"]).drop("same"))
+    hashed = texts.select("lang", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = (hashed.select("lang", "hash").distinct().withColumn("place", place)
+              .where(F.col("place") <= per_language).select("lang", "hash"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies of a text add nothing
+        for batch in batches:
+            keys = list(zip(batch["lang"].to_pylist(), batch["hash"].to_pylist()))
+            new = [i for i, key in enumerate(keys) if not (key in seen or seen.add(key))]
+            for i in new:
+                data, offsets = text_buffer(batch["text"].slice(i, 1))
+                x = sum(vectors.sum(axis=0) for _, vectors in _vectors(data, offsets, weights))
+                x = (x / max(np.linalg.norm(x), 1e-9)).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([batch["lang"].slice(i, 1), batch["hash"].slice(i, 1),
+                                                  pa.array([x], pa.list_(pa.float32()))], ["lang", "hash", "x"])
+
+    # Few pairs of language and hash, so the texts are picked without a shuffle.
+    sample = (hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi")
+              .mapInArrow(describe, "lang string, hash long, x array<float>").dropDuplicates(["lang", "hash"]))
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        data, offsets = text_buffer(pa.array(rows["text"]))
-        x = np.zeros((len(rows), SLOTS), dtype=np.float32)
-        for text, vectors in _vectors(data, offsets, weights):
-            _add_by_text(x, text, vectors)
-        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+        x = np.stack(rows.sort_values("hash")["x"].to_list())
         centres = _clusters(x, min(clusters, len(x)))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres.astype(np.float32))})
 
@@ -171,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                         _add_by_text(votes, text, np.stack([found.max(axis=1) < least * usual, np.ones(len(x))], axis=1))
                     cosines /= votes[:, 1:]
                     near = cosines.argmax(axis=1)
-                    letters = np.array([bool(_LETTER.search(t.as_py() or "")) for t in batch.column(1)])
+                    letters = batch.column(2).to_numpy(zero_copy_only=False)
                     best = np.where(letters, near, best)
                     score = np.where(letters, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)
                     far = ~letters | (2 * votes[:, 0] > votes[:, 1])
@@ -179,5 +190,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                     [batch.column(0).cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score),
                      pa.array(far)], ["doc_id", "lang_pred", "score", "rejected"])
 
-    return (docs.select(F.col(id_col), F.col(text_col))
+    letters = F.coalesce(F.col(text_col).rlike(_HAS_LETTER), F.lit(False))
+    return (docs.select(F.col(id_col), F.col(text_col), letters)
             .mapInArrow(predict, "doc_id long, lang_pred string, score double, rejected boolean"))

@@ -2,9 +2,8 @@
 
 One classifier reads the text (its byte trigrams), the other the page's
 metadata (language, source, size and line layout). Both start from labelled
-documents. In each round both judge a pool of unlabelled ones, and what one
-is sure of becomes training material for the other. Each view is then
-calibrated on labelled documents kept aside, and their evidence is added up.
+documents. In each round both judge all unlabelled ones, and what one is surest
+of becomes training material for the other. Each view is then calibrated on labelled documents kept aside, and their evidence is added up.
 """
 
 from __future__ import annotations
@@ -82,30 +81,87 @@ class _Logistic:
         self.scale, self.shift = max(a, 0.0), b
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, rounds: int = 4,
-             share: float = 0.05) -> tuple[list[_Logistic], float]:
-    """The two calibrated classifiers and the log-odds of a good document.
-    ``y`` is 1, 0 or, in the pool, -1. In each round a view passes on the
-    ``share`` of the pool that it is surest about, good and bad in the
+_SAMPLE = "doc_id long, text_view array<float>, page_view array<float>"
+
+
+def _described(rows: DataFrame) -> tuple[list[int], tuple[np.ndarray, np.ndarray]]:
+    """Ids and both views of a few documents, by ascending id."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *(
+                    pa.array(list(x), pa.list_(pa.float32())) for x in _views(batch))], ["doc_id", "text_view", "page_view"])
+
+    seen = rows.mapInArrow(describe, _SAMPLE).toArrow().sort_by("doc_id")
+    sizes = (_SLOTS, _PAGE_SLOTS + 4)
+    return seen["doc_id"].to_pylist(), tuple(
+        seen[c].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        for c, size in zip(("text_view", "page_view"), sizes))
+
+
+def _surest(pool: DataFrame, models: list[_Logistic], taken: list[list[int]], turn: int, parts: int,
+            bad: int) -> list[dict[int, int]]:
+    """What each view is surest of: a label for one document in each of
+    ``parts`` random parts of ``pool``, 0 in the first ``bad`` of them, 1 in the
+    others. ``taken`` are the ids that the other view was given before."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1024):
+                batch = whole.slice(at, 1024)
+                ids = batch["doc_id"].to_numpy()
+                found = [pa.array(m.margin(x).astype(np.float64), mask=np.isin(ids, old))
+                         for m, x, old in zip(models, _views(batch), taken)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *found], ["doc_id", "m0", "m1"])
+
+    part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(parts)).alias("part")
+    ends = [f(F.struct(m, "doc_id")).alias(f"{name}{i}") for i in (0, 1) for name, f in (("low", F.min), ("high", F.max))
+            for m in [F.when(F.col(f"m{i}").isNotNull(), F.col(f"m{i}"))]]
+    margins = pool.mapInArrow(judge, "doc_id long, m0 double, m1 double")
+    rows = margins.where("m0 is not null and m1 is not null").groupBy(part).agg(*ends).collect()  # one row per part
+    return [{r[f"{'low' if r['part'] < bad else 'high'}{i}"]["doc_id"]: int(r["part"] >= bad) for r in rows}
+            for i in (0, 1)]
+
+
+def co_train(rows: DataFrame, marks: DataFrame, sample_rows: int, rounds: int = 4, share: float = 0.05,
+             most: int = 400) -> tuple[list[_Logistic], float]:
+    """The two calibrated classifiers and the log-odds of a good document, or
+    no classifiers if the labels don't hold both classes.
+
+    About ``sample_rows`` labelled documents, chosen by hash, are learned from.
+    In each round every unlabelled document with a text is judged, and each view
+    passes on ``share`` of them, ``most`` at most, good and bad in the
     proportion of the labels."""
-    known = np.flatnonzero(y >= 0)
-    aside, learn = known[::4], np.setdiff1d(known, known[::4])
-    good = float(np.clip(y[known].mean(), 1e-3, 1 - 1e-3))
-    given = [np.where(np.isin(np.arange(len(y)), learn), y, -1) for _ in views]
-    pool = y < 0
+    total = marks.count()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = marks.where(place <= int(min(1.0, sample_rows / max(total, 1)) * (1 << 30)))
+    label = {r["doc_id"]: r["y"] for r in chosen.collect()}
+    ids, views = _described(rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
+    y = np.array([label[i] for i in ids], dtype=np.int64)
+    if len(set(y.tolist())) < 2:
+        return [], 0.0
+    pool = rows.where("text <> ''").join(marks.select("doc_id"), "doc_id", "left_anti")
+    parts = min(most, int(pool.count() * share))
+    good = float(np.clip(y.mean(), 1e-3, 1 - 1e-3))
+    learn = np.ones(len(y), dtype=bool)
+    learn[np.argsort(y, kind="stable")[::4]] = False  # a quarter of each class is kept aside
+    given = [(x[learn], y[learn]) for x in views]
+    taken: list[list[int]] = [[], []]
     for turn in range(rounds + 1):
-        models = [_Logistic(x[g >= 0], g[g >= 0]) for x, g in zip(views, given)]
-        if turn == rounds or not pool.any():
+        models = [_Logistic(*g) for g in given]
+        if turn == rounds or not parts:
             break
-        for i, model in enumerate(models):
-            free = np.flatnonzero(pool & (given[1 - i] < 0))
-            order = free[np.argsort(model.margin(views[i])[free])]
-            n = int(len(free) * share)
-            bad = int(round(n * (1 - good)))
-            given[1 - i][order[:bad]] = 0
-            given[1 - i][order[len(order) - (n - bad):]] = 1
+        sure = _surest(pool, models, taken, turn, parts, round(parts * (1 - good)))
+        wanted = rows.sparkSession.createDataFrame([(i,) for i in {*sure[0], *sure[1]}], "doc_id long")
+        found, fresh = _described(pool.join(F.broadcast(wanted), "doc_id", "left_semi"))
+        for i, labels in enumerate(sure):
+            at = [n for n, doc in enumerate(found) if doc in labels]
+            x, old = given[1 - i]
+            given[1 - i] = (np.concatenate([x, fresh[1 - i][at]]), np.concatenate([old, [labels[found[n]] for n in at]]))
+            taken[i] += labels
     for model, x in zip(models, views):
-        model.calibrate(x[aside], y[aside])
+        model.calibrate(x[~learn], y[~learn])
     return models, float(np.log(good / (1 - good)))
 
 
@@ -115,37 +171,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, i
     """``doc_id, text_score, page_score, score, kept`` for every document:
     the probability of being good by text, by page and by both.
 
-    About ``sample_rows`` labelled documents and as many unlabelled ones,
-    chosen by hash, are used for training; every document is scored whole.
-    Null and empty texts score 0. If the labels don't hold both classes,
-    nothing can be learned and every other document scores 0.5 and is kept."""
+    Learned from about ``sample_rows`` labelled documents and all unlabelled
+    ones (see ``co_train``); every document is scored whole. Null and empty
+    texts score 0. If the labels don't hold both classes, nothing can be learned
+    and every other document scores 0.5 and is kept."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"))
-    marks = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("doc_id"))
-             .agg(F.max(label_col).cast("int").alias("y")))
-    count = {r["y"]: r["count"] for r in marks.groupBy("y").count().collect()}
-    models: list[_Logistic] = []
-    if len(count) == 2:
-        place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-        part = int(min(1.0, sample_rows / sum(count.values())) * (1 << 30))
-        total = rows.count()
-        pool = int(min(1.0, sample_rows / max(1, total - sum(count.values()))) * (1 << 30))
-        chosen = (rows.where(place <= max(part, pool)).join(marks, "doc_id", "left")
-                  .where(F.when(F.col("y").isNull(), place <= pool).otherwise(place <= part)))
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                text, page = _views(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["y"], pa.array(list(text), pa.list_(pa.float32())),
-                     pa.array(list(page), pa.list_(pa.float32()))], ["y", "text_view", "page_view"])
-
-        seen = chosen.mapInArrow(describe, "y int, text_view array<float>, page_view array<float>").toArrow()
-        y = seen["y"].fill_null(-1).to_numpy().astype(np.int64)
-        if {0, 1} <= set(y.tolist()):
-            text, page = (seen[c].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
-                          for c in ("text_view", "page_view"))
-            models, prior = co_train((text, page), y)
+    marks = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+             .groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.max(label_col).cast("int").alias("y")))
+    models, prior = co_train(rows.where("doc_id is not null"), marks, sample_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

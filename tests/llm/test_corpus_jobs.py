@@ -87,7 +87,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
     judged = found.where("lang IS NOT NULL AND lang_pred <> 'und'").select(
         F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert judged > 0.9
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !")], SCHEMA)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "½ ²"), (5, "Ⅷ")], SCHEMA)
     assert {(r["lang_pred"], r["score"]) for r in language.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
@@ -121,3 +121,35 @@ def test_quality_of_unlabelled_documents(spark):
     assert not kept.pop(400) and all(kept[i] == bool(i % 2) for i in range(200, 400))
     unknown = quality.score_quality(docs, labels.where("quality = 1")).where("NOT kept").collect()
     assert [r["doc_id"] for r in unknown] == [400]
+
+
+def test_language_of_few_texts(spark):
+    """Three made-up texts, repeated ten thousand times, are enough to know a
+    language beside a common one."""
+    rng = random.Random(5)
+    rare = [" ".join(rng.choices(["der", "und", "straße", "nicht", "ein", "fluss", "über"], k=40)) for _ in range(3)]
+    common = [" ".join(rng.choices(["the", "and", "river", "not", "with", "stone", "over"], k=40)) for _ in range(500)]
+    rows = spark.createDataFrame([(t, "de") for t in rare] + [(t, "en") for t in common], "text string, lang string")
+    copies = rows.where("lang = 'de'").crossJoin(spark.range(10_000)).select("text", "lang")
+    model = language.learn_languages(rows.unionByName(copies))
+    assert set(model.languages) == {"de", "en"}
+    docs = spark.createDataFrame([(1, "ein fluss und nicht der"), (2, "the river and the stone")], SCHEMA)
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()} == {1: "de", 2: "en"}
+
+
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    """A made-up source without labels. Half of its documents hold labelled
+    words beside words of its own; the others, at the end of the table, only
+    its own, which can be told apart only after learning from the first half."""
+    rng = random.Random(8)
+    labelled = {1: ["river", "stone", "light"], 0: ["$$", "##1", "@@!"]}
+    own = {1: ["maison", "jardin", "soleil"], 0: ["%%q", "=9=", "~~~"]}
+    rows = [(i, " ".join(rng.choices(labelled[i % 2], k=30)), "en", "web") for i in range(300)]
+    rows += [(i, " ".join(rng.choices(labelled[i % 2] + own[i % 2], k=30)), "fr", "book") for i in range(300, 3000)]
+    rows += [(i, " ".join(rng.choices(own[i % 2], k=30)), "fr", "book") for i in range(3000, 3400)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    found = quality.score_quality(docs, labels)
+    wrong = found.where("doc_id >= 300 and kept <> (doc_id % 2 = 1)").count()
+    assert found.count() == len(rows) + 5 and wrong < 0.01 * len(rows)
+    assert quality.score_quality(docs.limit(0), labels).collect() == []
