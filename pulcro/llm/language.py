@@ -121,9 +121,10 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         return LanguageModel(np.ones(SLOTS), np.zeros((0, SLOTS), np.float32), [])
     weights = (np.log((1 + found[SLOTS]) / (1 + found[:SLOTS])) + 1).astype(np.float32)
     hashed = texts.select("lang", "text", F.xxhash64("text").alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = (hashed.select("lang", "hash").distinct().withColumn("place", place)
-              .where(F.col("place") <= per_language).select("lang", "hash"))
+    chosen = hashed.select("lang", "hash").distinct()
+    for parts in (4096, 64, 1):  # the smallest of each part first, since one language may hold most texts
+        place = F.row_number().over(Window.partitionBy("lang", F.pmod("hash", F.lit(parts))).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "hash")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # copies of a text add nothing
