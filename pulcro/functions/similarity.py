@@ -263,26 +263,22 @@ def word_run_udf(keywords: Sequence[str], threshold: int):
     return any_run
 
 
-def catalog_partial_udf(entries: Sequence[str], threshold: int):
-    """A pandas UDF giving, per string, the smallest catalog entry (code
-    point order) with ``partial(value, entry) >= threshold``, else NULL.
-
-    ``entries`` is a catalog already checked to be small; it travels with
-    the function like a broadcast variable.
-    """
+def catalog_udf(entries: Sequence[str], threshold: int):
+    """A pandas UDF giving, per string, the smallest entry (code point order)
+    that contains it, after a ``0``, else the smallest with
+    ``partial(value, entry) >= threshold``, after a ``1``, else NULL."""
     cat = sorted(set(entries))
 
+    def match(value: str) -> str | None:
+        held = next((e for e in cat if value in e), None)
+        if held is not None:
+            return "0" + held
+        near = np.flatnonzero(partial_at_least([(value, e) for e in cat], threshold))
+        return "1" + cat[near[0]] if len(near) else None
+
     @F.pandas_udf(T.StringType())
     def best_entry(v: pd.Series) -> pd.Series:
-        uniq = [u for u in pd.unique(v.dropna()) if u]
-        res: dict[str, str | None] = {}
-        if uniq and cat:
-            ok = partial_at_least([(u, e) for u in uniq for e in cat], threshold)
-            ok = ok.reshape(len(uniq), len(cat))
-            for i, u in enumerate(uniq):
-                hits = np.nonzero(ok[i])[0]
-                res[u] = cat[hits[0]] if len(hits) else None
-        return v.map(lambda x: res.get(x) if isinstance(x, str) else None)
+        return v.map({u: match(u) for u in v.dropna().unique() if u})
 
     return best_entry
 

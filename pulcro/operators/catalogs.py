@@ -1,38 +1,37 @@
 """Catalog lookups: fuzzy catalog match, name-to-code and currency aliases.
 
-Catalogs are small fixed tables (procedure types, countries, states,
-municipalities). Their normalized entries are collected once, with a hard
-size check, and travel with the expression: containment is tested natively
-with ``filter`` over the entry array, and only values without a containing
-entry reach the Arrow-batched partial-ratio scorer.
+Every different value is scored once, against the catalog in blocks of bounded
+size, so neither a long catalog nor a common value is a burden. Catalogs in
+use have some dozens of entries: one block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.functions.similarity import catalog_partial_udf
+from pulcro.functions.similarity import catalog_udf
 
 PARTIAL_THRESHOLD = 80
-
-
-def catalog_match(n: Column, entries: Sequence[str], threshold: int = PARTIAL_THRESHOLD) -> Column:
-    """Match a normalized value to a catalog entry.
-
-    Empty ``n`` gives NULL; else the smallest entry (code point order)
-    containing ``n``; else the smallest entry with
-    ``partial(n, entry) >= threshold``; else NULL.
-    """
-    cat = sorted(set(e for e in entries if e))
-    if not cat:
-        return F.lit(None).cast("string")
-    arr = F.array(*[F.lit(e) for e in cat])
-    contained = F.array_min(F.filter(arr, lambda e: F.instr(e, n) > 0))
-    fuzzy = catalog_partial_udf(cat, threshold)(F.when(contained.isNull() & (n != ""), n))
-    return F.when(n == "", F.lit(None)).otherwise(F.coalesce(contained, fuzzy))
+#: Entries that travel to the tasks at once.
+BLOCK_ENTRIES = 20_000
+
+
+def catalog_matches(values: DataFrame, catalog: DataFrame, threshold: int = PARTIAL_THRESHOLD,
+                    block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """``(n, match)`` for the distinct normalized values ``n`` that have one:
+    the smallest catalog ``entry`` (code point order) containing the value, else
+    the smallest with ``partial(n, entry) >= threshold``."""
+    entries = catalog.select("entry").where("entry <> ''").distinct()
+    blocks = max(1, math.ceil(entries.count() / block_entries))
+    place = F.pmod(F.xxhash64("entry"), F.lit(blocks))
+    found = [values.select("n", catalog_udf([r[0] for r in entries.where(place == block).collect()], threshold)("n")
+                           .alias("ranked")) for block in range(blocks)]
+    best = reduce(DataFrame.unionByName, found).where("ranked is not null").groupBy("n").agg(F.min("ranked").alias("r"))
+    return best.select("n", F.expr("substring(r, 2)").alias("match"))
 
 
 def code_map(catalog: DataFrame) -> DataFrame:

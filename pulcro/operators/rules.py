@@ -4,11 +4,10 @@ A rule turns one raw text cell into one clean cell. Most rules are pure
 Column expressions. Rules that consult a reject list or a catalog declare the
 normalized keys they need; the engine then
 
-1. computes every list hit for the union of all keys of all routed columns
-   in one pass (distinct keys, length-band join, LCS on the pairs),
-2. stores that hit table once, so that Spark knows its size when joining,
-3. attaches the hits and catalog codes to each row with hash joins on the
-   keys, and
+1. collects the distinct keys of all routed columns in one pass,
+2. scores them against the lists and catalogs and stores the hits, so that
+   Spark knows their size when joining,
+3. attaches hits, matches and codes to each row with hash joins on the keys, and
 4. evaluates every rule's result expression in one projection.
 
 So a whole-table clean is two scans (keys, then the projection), no
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulcro.functions import text as tx
-from pulcro.operators.catalogs import catalog_match, code_map
+from pulcro.operators.catalogs import catalog_matches, code_map
 from pulcro.operators.lists import hits_by_list, reject_hits
 from pulcro.operators.names import is_company, is_company_by_words, payment_method, person_name_body
 from pulcro.session import stored
@@ -34,9 +33,8 @@ from pulcro.sources.tables import Lookups
 class Ctx:
     """Per-column accessors handed to a rule's result and audit functions."""
 
-    def __init__(self, prefix: str, lookups: Lookups):
+    def __init__(self, prefix: str):
         self.prefix = prefix
-        self.lookups = lookups
 
     def key(self, name: str) -> Column:
         return F.col(f"{self.prefix}{name}")
@@ -47,8 +45,8 @@ class Ctx:
     def code(self, name: str) -> Column:
         return F.col(f"{self.prefix}{name}__code")
 
-    def entries(self, catalog: str) -> list[str]:
-        return self.lookups.catalog_list(catalog)
+    def match(self, name: str) -> Column:
+        return F.col(f"{self.prefix}{name}__match")
 
 
 @dataclass
@@ -58,7 +56,8 @@ class Rule:
     ``list_keys(raw)`` gives ``{key: (expr, lists)}``: normalized keys to be
     scored against reject lists. ``code_keys(raw)`` gives
     ``{key: (expr, catalog)}``: keys to be looked up in a name-to-code map
-    (``alias_moneda`` or a code catalog). ``result(raw, ctx)`` is the clean
+    (``alias_moneda`` or a code catalog), ``match_keys(raw)`` likewise keys to
+    be matched to a catalog's entries. ``result(raw, ctx)`` is the clean
     value. ``audit(raw, ctx)`` is NULL or a struct
     ``(reason, lista, entry, score)`` describing why the cell was rejected.
     """
@@ -68,7 +67,7 @@ class Rule:
     result: Callable[[Column, Ctx], Column]
     list_keys: Callable[[Column], dict] = field(default=lambda c: {})
     code_keys: Callable[[Column], dict] = field(default=lambda c: {})
-    plain_keys: Callable[[Column], dict] = field(default=lambda c: {})
+    match_keys: Callable[[Column], dict] = field(default=lambda c: {})
     audit: Callable[[Column, Ctx], Column] | None = None
 
 
@@ -165,8 +164,7 @@ def _currency() -> Rule:
 
 def _catalog_rule(catalog: str) -> Rule:
     return Rule(name=f"catalog_{catalog}", dtype="string",
-                result=lambda c, ctx: catalog_match(ctx.key("n"), ctx.entries(catalog)),
-                plain_keys=lambda c: {"n": tx.norm(c)})
+                result=lambda c, ctx: ctx.match("n"), match_keys=lambda c: {"n": (tx.norm(c), catalog)})
 
 
 def _country() -> Rule:
@@ -174,14 +172,15 @@ def _country() -> Rule:
         n = ctx.key("n")
         return (F.when(ctx.hit("n", "domicilios").isNotNull(), F.lit(None))
                 .when(n == "MX", F.lit("MEXICO"))
-                .otherwise(catalog_match(n, ctx.entries("paises"))))
+                .otherwise(ctx.match("n")))
 
     def audit(c, ctx):
         h = ctx.hit("n", "domicilios")
         return F.when(h.isNotNull(), _audit("reject_list", "domicilios", h))
 
     return Rule(name="country", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), ("domicilios",))}, audit=audit)
+                list_keys=lambda c: {"n": (tx.norm(c), ("domicilios",))},
+                match_keys=lambda c: {"n": (tx.norm(c), "paises")}, audit=audit)
 
 
 def _year() -> Rule:
@@ -256,10 +255,9 @@ class Prepared:
 
     df: DataFrame
     routing: list[tuple[str, str, Rule]]
-    lookups: Lookups
 
     def ctx(self, out: str) -> Ctx:
-        return Ctx(f"__{out}__", self.lookups)
+        return Ctx(f"__{out}__")
 
     def results(self) -> list[Column]:
         return [rule.result(F.col(src), self.ctx(out)).cast(rule.dtype).alias(out)
@@ -277,33 +275,36 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str | Rule]], looku
     """
     resolved = [(out, src, RULES[rule] if isinstance(rule, str) else rule) for out, src, rule in routing]
     list_cols: list[tuple[str, tuple[str, ...]]] = []
+    match_cols: list[tuple[str, str]] = []
     code_cols: list[tuple[str, str]] = []
     adds = {}
     for out, src, rule in resolved:
         pre = f"__{out}__"
-        for k, (expr, lists) in rule.list_keys(F.col(src)).items():
-            adds[pre + k] = expr
-            list_cols.append((pre + k, tuple(lists)))
-        for k, (expr, cat) in rule.code_keys(F.col(src)).items():
-            adds[pre + k] = expr
-            code_cols.append((pre + k, cat))
-        for k, expr in rule.plain_keys(F.col(src)).items():
-            adds[pre + k] = expr
+        for keys, cols in ((rule.list_keys, list_cols), (rule.match_keys, match_cols), (rule.code_keys, code_cols)):
+            for k, (expr, against) in keys(F.col(src)).items():
+                adds[pre + k] = expr
+                cols.append((pre + k, against))
     if adds:
         df = df.withColumns(adds)
+    scored = [("", name) for name, _ in list_cols] + [(catalog, name) for name, catalog in match_cols]
+    if scored:
+        # One scan: every key of a row that is scored, with the catalog it is for.
+        cells = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(name).alias("n")) for kind, name in scored])
+        keys = stored(df.select(F.inline(cells)).where(F.length("n") > 0).distinct(), "keys")
     if list_cols:
         lists = sorted({l for _, ls in list_cols for l in ls})
-        # One scan: every list key of a row, exploded into one column.
-        keys = (df.select(F.explode(F.array(*[F.col(name) for name, _ in list_cols])).alias("n"))
-                .where(F.length("n") > 0))
-        hits = stored(hits_by_list(reject_hits(keys, lookups.reject_lists, lists), lists), "list-hits")
+        hits = stored(hits_by_list(reject_hits(keys.where("kind = ''"), lookups.reject_lists, lists), lists), "list-hits")
         for name, ls in list_cols:
             m = hits.select(F.col("n").alias(name), *[F.col(f"hit_{l}").alias(f"{name}__hit_{l}") for l in ls])
             df = df.join(m, name, "left")
+    matches = {catalog: stored(catalog_matches(keys.where(F.col("kind") == catalog), lookups.catalog(catalog)), "matches")
+               for catalog in sorted({c for _, c in match_cols})}
+    for name, catalog in match_cols:
+        df = df.join(matches[catalog].select(F.col("n").alias(name), F.col("match").alias(f"{name}__match")), name, "left")
     tables = {cat: stored(_code_lookup(lookups, cat), "codes") for cat in sorted({c for _, c in code_cols})}
     for name, cat in code_cols:
         df = df.join(tables[cat].select(F.col("n").alias(name), F.col("code").alias(f"{name}__code")), name, "left")
-    return Prepared(df, resolved, lookups)
+    return Prepared(df, resolved)
 
 
 def apply_rules(df: DataFrame, routing: Sequence[tuple[str, str, str | Rule]], lookups: Lookups,

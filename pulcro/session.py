@@ -88,11 +88,3 @@ def dealt_out(df: DataFrame) -> DataFrame:
     busy; a large one is in more pieces already and stays as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-
-
-def collect_bounded(df: DataFrame, column: str, max_rows: int = 100_000) -> list:
-    """Values of one column of a small lookup, refusing unbounded input."""
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup has more than {max_rows} rows; use a join")
-    return [r[0] for r in rows]

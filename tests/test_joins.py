@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pulcro.operators.catalogs import catalog_matches
 from pulcro.operators.graph import connected_components
 from pulcro.operators.simjoin import similar_pairs
 from tests import brute
@@ -70,3 +71,18 @@ def test_long_chain_is_one_component(spark):
     df = spark.createDataFrame(chain + [(900, 900), (901, None)], "src long, dst long").repartition(8)
     got = {r["node"]: r["label"] for r in connected_components(df).collect()}
     assert got == {**dict.fromkeys(range(501), 0), 900: 900}
+
+
+def test_catalog_in_blocks(spark):
+    """A long catalog, taken in many blocks, gives what one block gives."""
+    rng = random.Random(2)
+    entries = sorted({"".join(rng.choice("ABCD ") for _ in range(rng.randint(4, 9))).strip() for _ in range(300)} - {""})
+    values = spark.createDataFrame([(e[rng.randint(0, 2):] + rng.choice(["", "", "A", "XYZ"]),) for e in entries[::3]],
+                                   "n string").where("n <> ''").distinct()
+    catalog = spark.createDataFrame([(1, e) for e in entries], "clave int, entry string")
+    found = {r["n"]: r["match"] for r in catalog_matches(values, catalog, block_entries=20).collect()}
+    for (n,) in values.collect():
+        held = [e for e in entries if n in e]
+        near = held or [e for e in entries if brute.partial_ge(n, e, 80)]
+        assert found.get(n) == (near[0] if near else None)
+    assert len(found) > 50
