@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of the other tables, and returns the documents it keeps with their
-columns unchanged; the last returns the packed pieces. Stages are written
+columns unchanged; the last returns the packed pieces with their tokens. Stages are written
 and read again in between, so a lost executor repeats one stage at most.
 """
 
@@ -40,8 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of what is left its place in a sequence of 2048 tokens."""
-    return packing.pack_documents(docs, read_definition(None, "word_bpe_49k.json"))
+    """The tokens of what is left, in pieces with their places in sequences of
+    2048 tokens."""
+    return packing.pack_documents(docs, read_definition(None, "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
