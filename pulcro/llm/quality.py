@@ -100,11 +100,12 @@ def _described(rows: DataFrame) -> tuple[list[int], tuple[np.ndarray, np.ndarray
         for c, size in zip(("text_view", "page_view"), sizes))
 
 
-def _surest(pool: DataFrame, models: list[_Logistic], taken: list[list[int]], turn: int, parts: int,
-            bad: int) -> list[dict[int, int]]:
+def _surest(rows: DataFrame, known: DataFrame, models: list[_Logistic], taken: list[list[int]], turn: int,
+            parts: int, bad: int) -> list[dict[int, int]]:
     """What each view is surest of: a label for one document in each of
-    ``parts`` random parts of ``pool``, 0 in the first ``bad`` of them, 1 in the
-    others. ``taken`` are the ids that the other view was given before."""
+    ``parts`` random parts of ``rows`` without those in ``known``, 0 in the first
+    ``bad`` of them, 1 in the others. ``taken`` are the ids that the other view
+    was given before. The texts stay where they are; only margins are joined."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -118,7 +119,7 @@ def _surest(pool: DataFrame, models: list[_Logistic], taken: list[list[int]], tu
     part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(parts)).alias("part")
     ends = [f(F.struct(m, "doc_id")).alias(f"{name}{i}") for i in (0, 1) for name, f in (("low", F.min), ("high", F.max))
             for m in [F.when(F.col(f"m{i}").isNotNull(), F.col(f"m{i}"))]]
-    margins = pool.mapInArrow(judge, "doc_id long, m0 double, m1 double")
+    margins = rows.mapInArrow(judge, "doc_id long, m0 double, m1 double").join(known, "doc_id", "left_anti")
     rows = margins.where("m0 is not null and m1 is not null").groupBy(part).agg(*ends).collect()  # one row per part
     return [{r[f"{'low' if r['part'] < bad else 'high'}{i}"]["doc_id"]: int(r["part"] >= bad) for r in rows}
             for i in (0, 1)]
@@ -141,8 +142,8 @@ def co_train(rows: DataFrame, marks: DataFrame, sample_rows: int, rounds: int =
     y = np.array([label[i] for i in ids], dtype=np.int64)
     if len(set(y.tolist())) < 2:
         return [], 0.0
-    pool = rows.where("text <> ''").join(marks.select("doc_id"), "doc_id", "left_anti")
-    parts = min(most, int(pool.count() * share))
+    texts, known = rows.where("text <> ''"), marks.select("doc_id")
+    parts = min(most, int(texts.select("doc_id").join(known, "doc_id", "left_anti").count() * share))
     good = float(np.clip(y.mean(), 1e-3, 1 - 1e-3))
     learn = np.ones(len(y), dtype=bool)
     learn[np.argsort(y, kind="stable")[::4]] = False  # a quarter of each class is kept aside
@@ -152,9 +153,9 @@ def co_train(rows: DataFrame, marks: DataFrame, sample_rows: int, rounds: int =
         models = [_Logistic(*g) for g in given]
         if turn == rounds or not parts:
             break
-        sure = _surest(pool, models, taken, turn, parts, round(parts * (1 - good)))
+        sure = _surest(texts, known, models, taken, turn, parts, round(parts * (1 - good)))
         wanted = rows.sparkSession.createDataFrame([(i,) for i in {*sure[0], *sure[1]}], "doc_id long")
-        found, fresh = _described(pool.join(F.broadcast(wanted), "doc_id", "left_semi"))
+        found, fresh = _described(texts.join(F.broadcast(wanted), "doc_id", "left_semi"))
         for i, labels in enumerate(sure):
             at = [n for n, doc in enumerate(found) if doc in labels]
             x, old = given[1 - i]
