@@ -5,8 +5,12 @@ Each different line is cut into one segment more than the edits allowed, so a
 near copy keeps at least one segment whole. Segments are indexed by the
 line's length and their number. A line looks up, for its own and every
 shorter length in reach, only the substrings that stand where an untouched
-segment can have moved to. The pairs found are verified by a banded edit
-distance.
+segment can have moved to.
+
+Segments that nobody else looks up are left behind first. What remains meets
+by segment, together with the lines' text, and a banded edit distance decides
+on the spot, so that no pairs are written, however many lines resemble each
+other. Segments that many lines share are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -14,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.session import materialize
+from pulcro.session import stored
 
-#: Bits of the filter in front of the verification: 4 MB as rows of 16 bytes.
-_FILTER_BITS = 1 << 24
+_PLACE = ["doc_id", "line_no"]
+#: Lines with the same segment that one task compares others with.
+_SLICE = 500
 
 
 def _cut(length: Column, edits: int, i: int) -> tuple[Column, Column]:
@@ -33,30 +38,43 @@ def _index(edits: int) -> list[Column]:
     return [F.xxhash64(size, F.lit(i), F.substr("line", *_cut(size, edits, i))) for i in range(edits + 1)]
 
 
-def _probes(edits: int) -> list[Column]:
-    """Substrings that may be a whole segment of a line of the same or a
-    smaller length: with ``i`` segments before it and ``edits - i`` behind,
-    it can have moved by no more edits than either side leaves."""
+def _moved(edits: int) -> list[Column]:
+    """Substrings that may be a whole segment of another line of the same or
+    a smaller length: with ``i`` segments before it and ``edits - i`` behind,
+    it can have moved by no more edits than either side leaves. A line's own
+    segments are left out."""
     found = []
     for less in range(edits + 1):
         size = F.length("line") - less
         for i in range(edits + 1):
             start, width = _cut(size, edits, i)
             for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                found.append(F.xxhash64(size, F.lit(i), F.substr("line", start + move, width)))
+                if less or move:
+                    found.append(F.xxhash64(size, F.lit(i), F.substr("line", start + move, width)))
     return found
 
 
-def _hold_back(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``lines`` without most of those whose ``short`` isn't ``wanted``, so
-    that they needn't be shuffled to be left out. The bit set that tells them
-    apart has at most ``_FILTER_BITS / 64`` rows, whatever the input."""
-    place = F.pmod("short", F.lit(_FILTER_BITS))
-    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit")
-    bits = (wanted.select(word, bit).groupBy("word")
-            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
-    return (lines.select("*", word, bit).join(F.broadcast(bits), "word")
-            .where(F.expr("shiftright(bits, bit) & 1 = 1")).select(*lines.columns))
+def _near_copies(lines: DataFrame, edits: int) -> DataFrame:
+    """Places of those of some different ``lines`` (``doc_id, line_no, line``)
+    that an earlier one resembles."""
+    own = lines.select(*_PLACE, F.explode(F.array(*_index(edits))).alias("piece"))
+    probes = lines.select(*_PLACE, F.posexplode(F.array(*_index(edits), *_moved(edits))).alias("n", "piece"))
+    shared = own.groupBy("piece").agg(F.count("*").alias("lines"))
+    asking = stored(probes.join(shared, "piece").where((F.col("n") > edits) | (F.col("lines") > 1))
+                    .select("piece", "lines", *_PLACE), "line-probes")
+    asked = stored(own.join(asking.select("piece", "lines").distinct(), "piece"), "line-segments")
+    places = stored(asking.select(*_PLACE).union(asked.select(*_PLACE)).distinct(), "line-places")
+    texts = stored(lines.join(places, _PLACE, "left_semi"), "line-texts")
+    slices = F.ceil(F.col("lines") / _SLICE).cast("int")
+    left = (asked.join(texts, _PLACE)
+            .select("piece", F.pmod(F.xxhash64(*_PLACE), slices).cast("int").alias("slice"),
+                    F.struct(*_PLACE).alias("place"), "line"))
+    right = (asking.join(texts, _PLACE)
+             .select("piece", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+                     F.struct(*_PLACE).alias("other"), F.col("line").alias("near")))
+    return (left.join(right, ["piece", "slice"])
+            .where((F.col("place") != F.col("other")) & (F.levenshtein("line", "near", edits) >= 0))
+            .select(F.greatest("place", "other").alias("place")).distinct().select("place.*"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_col: str = "doc_id",
@@ -69,38 +87,21 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     removed only when they equal an earlier line; empty lines always stay. A
     null text has no lines.
 
-    Lines are known by half of their SHA-256, so their text moves only once,
-    for the verification."""
+    Equal lines are told by half of their SHA-256, and only the first of them
+    is compared with others."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("lines"))
-    digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
-    rows = (texts.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
-            .where("line <> ''")
-            .select(F.struct("doc_id", "line_no").alias("place"), "line", digest.alias("key")))
-    long = rows.where(F.length("line") >= max(least_chars, edits + 1))
-    firsts = materialize(rows.groupBy("key").agg(F.min("place").alias("first")))
-    short = F.xxhash64("line")  # tells candidates apart; the verification compares the lines themselves
-    index = long.select(short.alias("a"), F.explode(F.array(*_index(edits))).alias("piece")).distinct()
-    probes = long.select(short.alias("b"), F.explode(F.array(*_probes(edits))).alias("piece")).distinct()
-    pairs = materialize(probes.join(index, "piece").where("a <> b")
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
-    found = _hold_back(long.select(short.alias("short"), "line"), ends).distinct()
-    lines = materialize(found.join(ends, "short").select("short", digest.alias("key"), "line").join(firsts, "key"))
-    other = lines.select(F.col("short").alias("b"), F.col("key").alias("other"), F.col("line").alias("near"),
-                         F.col("first").alias("before"))
-    repeats = (pairs.join(lines.withColumnRenamed("short", "a"), "a").join(other, "b")
-               .where(F.levenshtein("line", "near", edits) >= 0)
-               .select(F.when(F.col("first") > F.col("before"), F.col("key")).otherwise(F.col("other")).alias("key"),
-                       F.lit(True).alias("near")).distinct())
-    known = materialize(firsts.join(repeats, "key", "left"))
-    removed = (rows.select("place", "key").join(known, "key")
-               .where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
-               .groupBy(F.col("place.doc_id").alias("doc_id"))
-               .agg(F.array_sort(F.collect_list("place.line_no")).alias("removed")))
-    return (texts.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"))
+    lines = texts.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where("line <> ''")
+    keys = lines.select(*_PLACE, F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("key"))
+    firsts = stored(keys.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"))
+                    .where("times > 1").select("key", "first"), "line-firsts")
+    copies = stored(keys.join(firsts, "key").where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE), "line-copies")
+    different = lines.where(F.length("line") >= max(least_chars, edits + 1)).join(copies, _PLACE, "left_anti")
+    removed = (copies.union(_near_copies(different, edits)).groupBy("doc_id")
+               .agg(F.array_sort(F.collect_list("line_no")).alias("removed")))
+    return (texts.select("doc_id", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).alias("n_lines"))
             .join(removed, "doc_id", "left")
-            .select("doc_id", F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+            .select("doc_id", F.col("n_lines").cast("long").alias("n_lines"),
+                    F.greatest(F.coalesce(F.size("removed"), F.lit(0)), F.lit(0)).cast("long").alias("n_removed"),
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
@@ -109,6 +110,8 @@ def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc
     """``docs`` with the lines found by ``repeated_lines`` taken out of their
     texts, other columns unchanged."""
     found = repeated.where("n_removed > 0").select(F.col("doc_id").alias(id_col), F.col("removed").alias("__removed"))
-    lines = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__removed", i))
-    text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
+    lines = F.split(text_col, "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__removed")
+    text = (F.when(F.col("__removed").isNull(), F.col(text_col))
+            .otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")))
     return docs.join(found, id_col, "left").withColumn(text_col, text).select(*docs.columns)
