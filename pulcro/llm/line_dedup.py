@@ -1,11 +1,12 @@
 """Removing lines that repeat an earlier line up to a few edits, in DataFrame
 operations only.
 
-Each different line is cut into one segment more than the edits allowed, so a
-near copy keeps at least one segment whole. Segments are indexed by the
-line's length and their number. A line looks up, for its own and every
-shorter length in reach, only the substrings that stand where an untouched
-segment can have moved to.
+Each different line has one segment more than the edits allowed, so a near
+copy keeps at least one of them whole. Segments are indexed by their number
+and by the line's length, in classes of a few lengths. The first ones are
+counted from the start of the line and the last ones from its end, so a line
+looks up few substrings: those where an untouched segment can have moved to,
+for the classes of its own and every shorter length in reach.
 
 Segments that nobody else looks up are left behind first. What remains meets
 by segment, together with the lines' text, and a banded edit distance decides
@@ -25,44 +26,59 @@ _PLACE = ["doc_id", "line_no"]
 _SLICE = 500
 
 
-def _cut(length: Column, edits: int, i: int) -> tuple[Column, Column]:
-    """First character and length of segment ``i`` (from 0) of a line."""
-    parts = edits + 1
-    start = F.floor(length * i / parts)
-    return (start + 1).cast("int"), (F.floor(length * (i + 1) / parts) - start).cast("int")
+def _class(length: Column) -> Column:
+    """Smallest length that is cut like this one; classes widen with length."""
+    return (F.when(length < 16, length).when(length < 64, length - length % 8)
+            .when(length < 256, length - length % 32).otherwise(length - length % 128))
 
 
-def _index(edits: int) -> list[Column]:
-    """Segments of a line under their length and number."""
-    size = F.length("line")
-    return [F.xxhash64(size, F.lit(i), F.substr("line", *_cut(size, edits, i))) for i in range(edits + 1)]
+def _segment(size: Column, edits: int, i: int, move: int) -> Column:
+    """What stands in a line where segment ``i`` of a line of class ``size``
+    would be after it moved by ``move`` characters."""
+    width = F.floor(size / (edits + 1)).cast("int")
+    start = width * i if 2 * i <= edits else F.length("line") - width * (edits + 1 - i)
+    return F.xxhash64(size, F.lit(i), F.substr("line", start + 1 + move, width))
+
+
+def _own(edits: int) -> list[Column]:
+    """The segments of a line."""
+    return [_segment(_class(F.length("line")), edits, i, 0) for i in range(edits + 1)]
 
 
 def _moved(edits: int) -> list[Column]:
-    """Substrings that may be a whole segment of another line of the same or
-    a smaller length: with ``i`` segments before it and ``edits - i`` behind,
-    it can have moved by no more edits than either side leaves. A line's own
-    segments are left out."""
+    """Other substrings that may be a whole segment of a line of the same or a
+    smaller length. Some segment stays whole that has at most ``i`` edits
+    before it and ``edits - i`` behind it, which is as far as it can move from
+    either end. Null where a smaller length is of a class looked up already."""
     found = []
     for less in range(edits + 1):
-        size = F.length("line") - less
+        size = _class(F.length("line") - less)
         for i in range(edits + 1):
-            start, width = _cut(size, edits, i)
-            for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                if less or move:
-                    found.append(F.xxhash64(size, F.lit(i), F.substr("line", start + move, width)))
+            reach = min(i, edits - i)
+            for move in range(-reach, reach + 1):
+                piece = _segment(size, edits, i, move)
+                if less:
+                    found.append(F.when(size != _class(F.length("line") - (less - 1)), piece))
+                elif move:
+                    found.append(piece)
     return found
 
 
-def _near_copies(lines: DataFrame, edits: int) -> DataFrame:
-    """Places of those of some different ``lines`` (``doc_id, line_no, line``)
-    that an earlier one resembles."""
-    own = lines.select(*_PLACE, F.explode(F.array(*_index(edits))).alias("piece"))
-    probes = lines.select(*_PLACE, F.posexplode(F.array(*_index(edits), *_moved(edits))).alias("n", "piece"))
-    shared = own.groupBy("piece").agg(F.count("*").alias("lines"))
-    asking = stored(probes.join(shared, "piece").where((F.col("n") > edits) | (F.col("lines") > 1))
-                    .select("piece", "lines", *_PLACE), "line-probes")
-    asked = stored(own.join(asking.select("piece", "lines").distinct(), "piece"), "line-segments")
+def _near_copies(lines: DataFrame, copies: DataFrame, edits: int) -> DataFrame:
+    """Places of those ``lines`` (``doc_id, line_no, line``) that an earlier
+    one resembles; ``copies`` are the places of lines to leave out."""
+    own = lines.select(*_PLACE, F.explode(F.array(*_own(edits))).alias("piece"))
+    probes = (lines.select(*_PLACE, F.posexplode(F.array(*_own(edits), *_moved(edits))).alias("n", "piece"))
+              .where("piece is not null").select(*_PLACE, "piece", (F.col("n") > edits).alias("moved")))
+    held = own.groupBy("piece").agg(F.count("*").alias("lines"))
+    asking = stored(probes.join(held, "piece").where("moved or lines > 1").drop("lines")
+                    .join(copies, _PLACE, "left_anti"), "line-probes")
+    asked = stored(own.join(asking.select("piece").distinct(), "piece").join(copies, _PLACE, "left_anti"),
+                   "line-segments")
+    # without the copies, many segments belong to a single line
+    held = asked.groupBy("piece").agg(F.count("*").alias("lines"))
+    asking = stored(asking.join(held, "piece").where("moved or lines > 1"), "line-probes")
+    asked = asked.join(asking.select("piece", "lines").distinct(), "piece")
     places = stored(asking.select(*_PLACE).union(asked.select(*_PLACE)).distinct(), "line-places")
     texts = stored(lines.join(places, _PLACE, "left_semi"), "line-texts")
     slices = F.ceil(F.col("lines") / _SLICE).cast("int")
@@ -95,8 +111,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
     firsts = stored(keys.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"))
                     .where("times > 1").select("key", "first"), "line-firsts")
     copies = stored(keys.join(firsts, "key").where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE), "line-copies")
-    different = lines.where(F.length("line") >= max(least_chars, edits + 1)).join(copies, _PLACE, "left_anti")
-    removed = (copies.union(_near_copies(different, edits)).groupBy("doc_id")
+    long = lines.where(F.length("line") >= max(least_chars, edits + 1))
+    removed = (copies.union(_near_copies(long, copies, edits)).groupBy("doc_id")
                .agg(F.array_sort(F.collect_list("line_no")).alias("removed")))
     return (texts.select("doc_id", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).alias("n_lines"))
             .join(removed, "doc_id", "left")

@@ -80,6 +80,40 @@ def test_lines_equal_all_pairs(spark, edits):
                         for i, t in rows}
 
 
+def test_many_lines_that_resemble_each_other(spark):
+    """More variants of one line than one task compares, and copies of them."""
+    r = random.Random(5)
+    lines = [f"Order number {r.randrange(10 ** 7):07} has left our house" for _ in range(1200)]
+    rows = [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(400)] + [(i, lines[7]) for i in range(400, 700)]
+    want = {i: [] for i, _ in rows}
+    flat = [(i, k, line[13:20]) for i, t in rows for k, line in enumerate(t.split("\n"))]
+    for n, (i, k, line) in enumerate(flat):
+        if any(sum(a != b for a, b in zip(line, x)) <= 2 or _edits(line, x) <= 2 for _, _, x in flat[:n][:1200]):
+            want[i].append(k)
+    found = repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(8), 2)
+    assert {x["doc_id"]: x["removed"] for x in found.collect()} == want
+
+
+@pytest.mark.parametrize("edits", [2, 3])
+def test_edits_in_lines_of_all_lengths(spark, edits):
+    """A line of every length, and one that differs by exactly the edits
+    allowed, or by one more. Letters in order make moves visible."""
+    r = random.Random(edits)
+    rows, want = [], {}
+    for size in [*range(20, 75), *range(125, 132), *range(254, 262), *range(382, 388)]:
+        line = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        for much in (edits, edits + 1):
+            near = list(line)
+            for at in r.sample(range(size), much):
+                near[at] = r.choice(["", near[at] + "1", "2"])
+            near = "".join(near)
+            rows.append((len(rows), f"{line}{much}\n{near}{much}"))
+            want[rows[-1][0]] = _edits(line, near) <= edits
+    found = {x["doc_id"]: x["removed"] for x in repeated_lines(spark.createDataFrame(rows, SCHEMA), edits).collect()}
+    assert {i for i, gone in found.items() if 1 in gone} >= {i for i, near in want.items() if near}
+    assert all(want[i] for i, gone in found.items() if 1 in gone and i % 2 == 0)
+
+
 def test_short_lines_repeat_exactly(spark):
     docs = spark.createDataFrame([(1, "Home\n\nAbout us"), (2, "Hone\n\nHome\n}\n}"), (3, "About us")], SCHEMA)
     assert {r["doc_id"]: r["removed"] for r in repeated_lines(docs).collect()} == {1: [], 2: [2, 4], 3: [0]}
