@@ -24,6 +24,8 @@ from pulcro.session import stored
 _PLACE = ["doc_id", "line_no"]
 #: Lines with the same segment that one task compares others with.
 _SLICE = 500
+#: Bits of the filter in front of the lines' text: 8 MB as rows of 16 bytes.
+_FILTER_BITS = 1 << 25
 
 
 def _class(length: Column) -> Column:
@@ -32,55 +34,61 @@ def _class(length: Column) -> Column:
             .when(length < 256, length - length % 32).otherwise(length - length % 128))
 
 
-def _segment(size: Column, edits: int, i: int, move: int) -> Column:
+def _segment(edits: int, i: int, move: int) -> Column:
     """What stands in a line where segment ``i`` of a line of class ``size``
     would be after it moved by ``move`` characters."""
-    width = F.floor(size / (edits + 1)).cast("int")
+    width = F.floor(F.col("size") / (edits + 1)).cast("int")
     start = width * i if 2 * i <= edits else F.length("line") - width * (edits + 1 - i)
-    return F.xxhash64(size, F.lit(i), F.substr("line", start + 1 + move, width))
+    return F.xxhash64("size", F.lit(i), F.substr("line", start + 1 + move, width))
 
 
-def _own(edits: int) -> list[Column]:
-    """The segments of a line."""
-    return [_segment(_class(F.length("line")), edits, i, 0) for i in range(edits + 1)]
+def _segments(edits: int) -> list[Column]:
+    """The segments of a line of class ``size``."""
+    return [_segment(edits, i, 0) for i in range(edits + 1)]
 
 
 def _moved(edits: int) -> list[Column]:
-    """Other substrings that may be a whole segment of a line of the same or a
-    smaller length. Some segment stays whole that has at most ``i`` edits
-    before it and ``edits - i`` behind it, which is as far as it can move from
-    either end. Null where a smaller length is of a class looked up already."""
-    found = []
-    for less in range(edits + 1):
-        size = _class(F.length("line") - less)
-        for i in range(edits + 1):
-            reach = min(i, edits - i)
-            for move in range(-reach, reach + 1):
-                piece = _segment(size, edits, i, move)
-                if less:
-                    found.append(F.when(size != _class(F.length("line") - (less - 1)), piece))
-                elif move:
-                    found.append(piece)
-    return found
+    """Other places of segments. Some segment stays whole that has at most
+    ``i`` edits before it and ``edits - i`` behind it, which is as far as it
+    can move from either end."""
+    return [_segment(edits, i, move) for i in range(edits + 1)
+            for reach in [min(i, edits - i)] for move in range(-reach, reach + 1) if move]
+
+
+def _hold_back(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``lines`` without most of those that aren't at ``places``, so that they
+    needn't be shuffled to be left out. The bit set that tells them apart has
+    at most ``_FILTER_BITS / 64`` rows; with very many places more lines pass."""
+    place = F.pmod(F.xxhash64(*_PLACE), F.lit(_FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit")
+    bits = (places.select(word, bit).groupBy("word")
+            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return (lines.select("*", word, bit).join(F.broadcast(bits), "word")
+            .where(F.expr("shiftright(bits, bit) & 1 = 1")).select(*lines.columns))
 
 
 def _near_copies(lines: DataFrame, copies: DataFrame, edits: int) -> DataFrame:
     """Places of those ``lines`` (``doc_id, line_no, line``) that an earlier
     one resembles; ``copies`` are the places of lines to leave out."""
-    own = lines.select(*_PLACE, F.explode(F.array(*_own(edits))).alias("piece"))
-    probes = (lines.select(*_PLACE, F.posexplode(F.array(*_own(edits), *_moved(edits))).alias("n", "piece"))
-              .where("piece is not null").select(*_PLACE, "piece", (F.col("n") > edits).alias("moved")))
+    size = F.length("line")
+    own = (lines.withColumn("size", _class(size))
+           .select(*_PLACE, F.explode(F.array(*_segments(edits))).alias("piece")))
+    classes = F.array_distinct(F.array(*[_class(size - less) for less in range(edits + 1)]))
+    probes = (lines.select(*_PLACE, "line", F.posexplode(classes).alias("shorter", "size"))
+              .select(*_PLACE, "shorter", F.posexplode(F.array(*_segments(edits), *_moved(edits))).alias("n", "piece"))
+              .select(*_PLACE, "piece", ((F.col("shorter") > 0) | (F.col("n") > edits)).alias("moved")))
     held = own.groupBy("piece").agg(F.count("*").alias("lines"))
-    asking = stored(probes.join(held, "piece").where("moved or lines > 1").drop("lines")
-                    .join(copies, _PLACE, "left_anti"), "line-probes")
-    asked = stored(own.join(asking.select("piece").distinct(), "piece").join(copies, _PLACE, "left_anti"),
-                   "line-segments")
+    # the copies leave after each join; Spark would move all texts to leave them out before
+    asking = stored(probes.join(held, "piece").where("moved or lines > 1").drop("lines"), "line-probes")
+    asking = stored(asking.join(copies, _PLACE, "left_anti"), "line-probes")
+    asked = stored(own.join(asking.select("piece").distinct(), "piece"), "line-segments")
+    asked = stored(asked.join(copies, _PLACE, "left_anti"), "line-segments")
     # without the copies, many segments belong to a single line
     held = asked.groupBy("piece").agg(F.count("*").alias("lines"))
     asking = stored(asking.join(held, "piece").where("moved or lines > 1"), "line-probes")
     asked = asked.join(asking.select("piece", "lines").distinct(), "piece")
     places = stored(asking.select(*_PLACE).union(asked.select(*_PLACE)).distinct(), "line-places")
-    texts = stored(lines.join(places, _PLACE, "left_semi"), "line-texts")
+    texts = stored(_hold_back(lines, places).join(places, _PLACE, "left_semi"), "line-texts")
     slices = F.ceil(F.col("lines") / _SLICE).cast("int")
     left = (asked.join(texts, _PLACE)
             .select("piece", F.pmod(F.xxhash64(*_PLACE), slices).cast("int").alias("slice"),
