@@ -8,10 +8,11 @@ counted from the start of the line and the last ones from its end, so a line
 looks up few substrings: those where an untouched segment can have moved to,
 for the classes of its own and every shorter length in reach.
 
-Segments that nobody else looks up are left behind first. What remains meets
-by segment, together with the lines' text, and a banded edit distance decides
-on the spot, so that no pairs are written, however many lines resemble each
-other. Segments that many lines share are dealt over several tasks.
+Where segments meet, the counts of common letters tell most unrelated lines
+apart, since an edit changes two of them at most. Only the text of what remains
+moves, and a banded edit distance decides. Both comparisons stop at the first partner found, so one row per line leaves them
+however many lines resemble each other. Segments that very many lines share are
+dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 from pulcro.session import stored
 
 _PLACE = ["doc_id", "line_no"]
-#: Lines with the same segment that one task compares others with.
-_SLICE = 500
+#: Letters whose counts tell lines apart before their texts are compared. Lines
+#: without any of them are compared as well, at more cost.
+_LETTERS = "aeionrstldu "
+#: Lines with the same segment that one task compares others with, about.
+_SLICE = 5000
 #: Bits of the filter in front of the lines' text: 8 MB as rows of 16 bytes.
 _FILTER_BITS = 1 << 25
 
@@ -55,6 +59,16 @@ def _moved(edits: int) -> list[Column]:
             for reach in [min(i, edits - i)] for move in range(-reach, reach + 1) if move]
 
 
+def _letter_counts() -> Column:
+    """How often each common letter stands in ``line``, in two bits of which
+    one more or less of the letter changes one at most."""
+    bits = F.lit(0)
+    for i, letter in enumerate(_LETTERS):
+        n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        bits = bits + F.shiftleft(n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(3), 2 * i)
+    return bits
+
+
 def _hold_back(lines: DataFrame, places: DataFrame) -> DataFrame:
     """``lines`` without most of those that aren't at ``places``, so that they
     needn't be shuffled to be left out. The bit set that tells them apart has
@@ -67,38 +81,42 @@ def _hold_back(lines: DataFrame, places: DataFrame) -> DataFrame:
             .where(F.expr("shiftright(bits, bit) & 1 = 1")).select(*lines.columns))
 
 
-def _near_copies(lines: DataFrame, copies: DataFrame, edits: int) -> DataFrame:
-    """Places of those ``lines`` (``doc_id, line_no, line``) that an earlier
-    one resembles; ``copies`` are the places of lines to leave out."""
+def _near_copies(lines: DataFrame, edits: int) -> DataFrame:
+    """Places of those different ``lines`` (``doc_id, line_no, line, letters``)
+    that an earlier one resembles."""
     size = F.length("line")
+    place = F.struct(*_PLACE).alias("place")
     own = (lines.withColumn("size", _class(size))
-           .select(*_PLACE, F.explode(F.array(*_segments(edits))).alias("piece")))
+           .select(place, "letters", F.explode(F.array(*_segments(edits))).alias("piece")))
     classes = F.array_distinct(F.array(*[_class(size - less) for less in range(edits + 1)]))
-    probes = (lines.select(*_PLACE, "line", F.posexplode(classes).alias("shorter", "size"))
-              .select(*_PLACE, "shorter", F.posexplode(F.array(*_segments(edits), *_moved(edits))).alias("n", "piece"))
-              .select(*_PLACE, "piece", ((F.col("shorter") > 0) | (F.col("n") > edits)).alias("moved")))
-    held = own.groupBy("piece").agg(F.count("*").alias("lines"))
-    # the copies leave after each join; Spark would move all texts to leave them out before
-    asking = stored(probes.join(held, "piece").where("moved or lines > 1").drop("lines"), "line-probes")
-    asking = stored(asking.join(copies, _PLACE, "left_anti"), "line-probes")
-    asked = stored(own.join(asking.select("piece").distinct(), "piece"), "line-segments")
-    asked = stored(asked.join(copies, _PLACE, "left_anti"), "line-segments")
-    # without the copies, many segments belong to a single line
-    held = asked.groupBy("piece").agg(F.count("*").alias("lines"))
-    asking = stored(asking.join(held, "piece").where("moved or lines > 1"), "line-probes")
-    asked = asked.join(asking.select("piece", "lines").distinct(), "piece")
-    places = stored(asking.select(*_PLACE).union(asked.select(*_PLACE)).distinct(), "line-places")
-    texts = stored(_hold_back(lines, places).join(places, _PLACE, "left_semi"), "line-texts")
-    slices = F.ceil(F.col("lines") / _SLICE).cast("int")
-    left = (asked.join(texts, _PLACE)
-            .select("piece", F.pmod(F.xxhash64(*_PLACE), slices).cast("int").alias("slice"),
-                    F.struct(*_PLACE).alias("place"), "line"))
-    right = (asking.join(texts, _PLACE)
-             .select("piece", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                     F.struct(*_PLACE).alias("other"), F.col("line").alias("near")))
-    return (left.join(right, ["piece", "slice"])
-            .where((F.col("place") != F.col("other")) & (F.levenshtein("line", "near", edits) >= 0))
-            .select(F.greatest("place", "other").alias("place")).distinct().select("place.*"))
+    probes = (lines.select("*", F.explode(classes).alias("size"))
+              .select(place, "letters", F.explode(F.array(*_segments(edits), *_moved(edits))).alias("piece")))
+    common = stored(own.groupBy("piece").agg(F.count("*").alias("lines")).where(F.col("lines") > _SLICE)
+                    .select("piece", F.ceil(F.col("lines") / _SLICE).cast("int").alias("slices")), "line-common")
+    slices = F.coalesce("slices", F.lit(1))
+    own = own.join(common, "piece", "left").select(
+        "piece", F.pmod(F.xxhash64("place"), slices).cast("int").alias("slice"), "place", "letters")
+    probes = probes.join(common, "piece", "left").select(
+        "piece", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "place", "letters")
+
+    def meeting(some: DataFrame, others: DataFrame, *tests: Column) -> DataFrame:
+        """Those of ``some`` that pass the tests with any one of ``others``."""
+        test = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * edits
+        for more in tests:
+            test = test & more
+        on = (F.col("a.piece") == F.col("b.piece")) & (F.col("a.slice") == F.col("b.slice"))
+        return some.alias("a").join(others.alias("b"), on & test, "left_semi")
+
+    other = F.col("a.place") != F.col("b.place")
+    asking = stored(meeting(probes, own, other), "line-probes")
+    asked = stored(meeting(own, asking, other), "line-segments")
+    places = stored(asking.select("place.*").union(asked.select("place.*")).distinct(), "line-places")
+    texts = stored(_hold_back(lines, places).join(places, _PLACE, "left_semi").select(place, "line"), "line-texts")
+    asking, asked = asking.join(texts, "place"), asked.join(texts, "place")
+    earlier = F.col("b.place") < F.col("a.place")
+    near = F.levenshtein("a.line", "b.line", edits) >= 0
+    return (meeting(asking, asked, earlier, near).union(meeting(asked, asking, earlier, near))
+            .select("place").distinct().select("place.*"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_col: str = "doc_id",
@@ -120,7 +138,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, id_co
                     .where("times > 1").select("key", "first"), "line-firsts")
     copies = stored(keys.join(firsts, "key").where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE), "line-copies")
     long = lines.where(F.length("line") >= max(least_chars, edits + 1))
-    removed = (copies.union(_near_copies(long, copies, edits)).groupBy("doc_id")
+    different = stored(long.join(copies, _PLACE, "left_anti").withColumn("letters", _letter_counts()), "lines")
+    removed = (copies.union(_near_copies(different, edits)).groupBy("doc_id")
                .agg(F.array_sort(F.collect_list("line_no")).alias("removed")))
     return (texts.select("doc_id", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).alias("n_lines"))
             .join(removed, "doc_id", "left")
