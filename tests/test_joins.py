@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pulcro.operators import simjoin
 from pulcro.operators.catalogs import catalog_matches
 from pulcro.operators.graph import connected_components
 from pulcro.operators.simjoin import similar_pairs
@@ -30,6 +31,20 @@ def test_similar_pairs_is_exact(spark):
     assert want
 
 
+def test_similar_pairs_across_small_groups(spark, monkeypatch):
+    """Names that share most words, some beyond 64 characters, compared in
+    groups of a few strings: no pair is lost where groups or blocks meet."""
+    monkeypatch.setattr(simjoin, "GROUP_CHARS", 600)
+    rng = random.Random(4)
+    # Made-up names for the test, with letters outside the first 65,536 too.
+    names = sorted({"COMERCIALIZADORA " + "Y SERVICIOS DEL NORTE Y DEL SUR " * rng.choice([0, 0, 2])
+                    + "".join(rng.choice("ABÑ😀") for _ in range(rng.randint(3, 7))) + " SA DE CV" for _ in range(120)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {(r["name_a"], r["name_b"]): r["score"] for r in similar_pairs(df, "name", 90).collect()}
+    assert set(got) == {(a, b) for i, a in enumerate(names) for b in names[i + 1:] if brute.ratio_ge(a, b, 90)}
+    assert len(got) > 500 and min(got.values()) >= 90
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(50)]
