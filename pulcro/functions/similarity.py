@@ -20,7 +20,7 @@ through a rounded float.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -212,26 +212,47 @@ def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
     return out
 
 
+#: Values whose results a task remembers at most.
+REMEMBERED = 200_000
+
+
+def remembered(judge: Callable[[list[str]], dict], most: int = REMEMBERED) -> Callable[[Iterable[str]], dict]:
+    """``judge`` gives the result of each of some different strings; the function
+    returned does the same, but judges only those it hasn't met lately. Names
+    and words come back in batch after batch."""
+    known: dict = {}
+
+    def results(values: Iterable[str]) -> dict:
+        values = list(values)
+        if new := [v for v in values if v not in known]:
+            if len(known) + len(new) > most:
+                known.clear()
+                new = values
+            known.update(judge(new))
+        return known
+
+    return results
+
+
 def keyword_partial_udf(keywords: Sequence[str], threshold: int):
     """A pandas UDF giving, per string, the index of the first keyword with
     ``partial(keyword, value) >= threshold`` (-1 when none, NULL for NULL).
 
     Keyword lists are small constants (legal suffixes, payment words), so
-    they travel with the function; each batch scores its distinct values
-    once.
+    they travel with the function; distinct values are scored, not rows.
     """
     keys = list(keywords)
 
+    def judge(values: list[str]) -> dict[str, int]:
+        ok = partial_at_least([(k, u) for u in values for k in keys], threshold).reshape(len(values), len(keys))
+        return dict(zip(values, np.where(ok.any(axis=1), ok.argmax(axis=1), -1).tolist()))
+
+    results = remembered(judge)
+
     @F.pandas_udf(T.IntegerType())
     def first_keyword(v: pd.Series) -> pd.Series:
-        uniq = list(pd.unique(v.dropna()))
-        res: dict[str, int] = {}
-        if uniq:
-            ok = partial_at_least([(k, u) for u in uniq for k in keys], threshold)
-            ok = ok.reshape(len(uniq), len(keys))
-            first = np.where(ok.any(axis=1), ok.argmax(axis=1), -1)
-            res = dict(zip(uniq, first.tolist()))
-        return v.map(res).astype("Int32")
+        found = results(pd.unique(v.dropna()))
+        return pd.Series([found.get(x) if isinstance(x, str) else None for x in v], index=v.index, dtype="Int32")
 
     return first_keyword
 
@@ -289,20 +310,21 @@ def title_strip_udf(titles: Sequence[str], threshold: int = 90):
     single spaces."""
     tl = list(dict.fromkeys(titles))
 
+    def judge(toks: list[str]) -> dict[str, bool]:
+        a = [t for t in toks for _ in tl]
+        b = [x for _ in toks for x in tl]
+        lcs = lcs_lengths(a, b)
+        la = np.fromiter((len(x) for x in a), dtype=np.int64, count=len(a))
+        lb = np.fromiter((len(x) for x in b), dtype=np.int64, count=len(b))
+        ok = ratio_ok(lcs, la, lb, threshold).reshape(len(toks), len(tl)).any(axis=1)
+        return dict(zip(toks, ok.tolist()))
+
+    titles_among = remembered(judge)
+
     @F.pandas_udf(T.StringType())
     def strip(v: pd.Series) -> pd.Series:
         uniq = pd.unique(v.dropna())
-        tokens = {t for u in uniq for t in u.split(" ") if t}
-        toks = sorted(tokens)
-        is_title: dict[str, bool] = {}
-        if toks and tl:
-            a = [t for t in toks for _ in tl]
-            b = [x for _ in toks for x in tl]
-            lcs = lcs_lengths(a, b)
-            la = np.fromiter((len(x) for x in a), dtype=np.int64, count=len(a))
-            lb = np.fromiter((len(x) for x in b), dtype=np.int64, count=len(b))
-            ok = ratio_ok(lcs, la, lb, threshold).reshape(len(toks), len(tl)).any(axis=1)
-            is_title = dict(zip(toks, ok.tolist()))
+        is_title = titles_among({t for u in uniq for t in u.split(" ") if t}) if tl else {}
         res = {}
         for u in uniq:
             parts = [p for p in u.split(" ") if p]

@@ -1,6 +1,6 @@
 import random
 
-from pulcro.functions.similarity import lcs_lengths, partial
+from pulcro.functions.similarity import lcs_lengths, partial, remembered
 from tests import brute
 
 
@@ -26,3 +26,17 @@ def test_partial_examples():
     assert partial("TRANSF", "TRANSF") == 100.0
     assert partial("EFEC", "PAGO EN EFECTIVO") == 100.0
     assert partial("", "ABC") == 0.0
+
+
+def test_values_are_judged_once():
+    asked = []
+
+    def judge(values):
+        asked.extend(values)
+        return {v: len(v) for v in values}
+
+    results = remembered(judge, most=3)
+    assert results(["a", "bb"])["bb"] == 2
+    assert results(["bb", "ccc"]).keys() >= {"bb", "ccc"}
+    assert asked == ["a", "bb", "ccc"]
+    assert results(["dddd", "bb"]) == {"dddd": 4, "bb": 2}  # full: forgets and starts anew

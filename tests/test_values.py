@@ -1,9 +1,12 @@
 """Per-value cleaning queries against the plain-Python rules, on the small
 copy with odd rows and on the smallest scale."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from pulcro.functions.text import WS_CHARS, collapse_ws, norm
 from pulcro.plans import values as V
 from pulcro.sources.tables import load_reject_lists
 from tests import brute
@@ -131,3 +134,14 @@ def test_fiscal_year_counts_every_row(spark, base):
     for r in df.collect():
         y = r["ejercicio"]
         assert r["clean_year"] == (y if y is not None and 2021 <= y <= 2023 else None)
+
+
+def test_text_rules_know_all_white_space(spark):
+    # Made-up cells: every kind of white space between, before and after letters.
+    rng = random.Random(5)
+    letters = "aBñÉü.-/&019" + WS_CHARS
+    cells = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    rows = spark.createDataFrame([(c,) for c in cells], "v string").select(
+        "v", norm("v").alias("n"), norm("v", keep="-").alias("h"), collapse_ws("v").alias("w"))
+    for v, n, h, w in rows.collect():
+        assert (n, h, w) == (brute.norm(v), brute.norm(v, keep="-"), " ".join(v.split())), ascii(v)
