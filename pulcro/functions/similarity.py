apply_award_corrections: score names only against keywords they can match

Symptom: Cleaning awards spent much of its CPU on testing names for company suffixes and titles, in Python and in the expressions around it.
Evidence: On 367,500 awards, Python took 699 CPU seconds per input GB. Every different name was scored against all suffixes and every word against all titles; the form of a name used in the company test was built about ten times a row.
Fix: Keywords that occur in a name decide without scoring, and pairs whose lengths or letters rule out a match are skipped. The company test builds its form of the name once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2598 -> 1703 s, shuffle 3.35 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 131 -> 84 s, peak JVM execution memory of a task 1049 -> 1049 MB; at 6 GB of input CPU 11671 -> 7882 s, shuffle 20.12 -> 20.12 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.65 GB, longest task 297 -> 192 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 2344 -> 2035 s, shuffle 3.37 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 120 -> 113 s, peak JVM execution memory of a task 1049 -> 1049 MB.

@@ -160,6 +160,17 @@ def partial(a: str, b: str) -> float:
     return 200.0 * l / den
 
 
+def within_reach(most: int, short: int, threshold: int) -> bool:
+    """Whether a string of ``short`` characters that doesn't occur in another
+    can have ``partial >= threshold`` to it when ``most`` bounds their LCS.
+
+    A window as long as the string differs from it, so one character at least
+    is missing in their LCS; so it is in every shorter window. The best window
+    is no longer than the LCS."""
+    common = min(most, short - 1)
+    return 200 * common >= threshold * (short + common)
+
+
 def partial_at_least(pairs: Sequence[tuple[str, str]], threshold: int) -> np.ndarray:
     """``partial(a, b) >= threshold`` for each pair, deciding as many pairs
     as possible without scoring windows.
@@ -179,19 +190,14 @@ def partial_at_least(pairs: Sequence[tuple[str, str]], threshold: int) -> np.nda
         s, t = (a, b) if len(a) <= len(b) else (b, a)
         if s in t:
             out[k] = True
-        else:
+        elif within_reach(sum(ch in t for ch in s), len(s), threshold):
             todo.append(k)
     if not todo:
         return out
     full = lcs_lengths([pairs[k][0] for k in todo], [pairs[k][1] for k in todo])
     survivors = []
     for k, l in zip(todo, full):
-        a, b = pairs[k]
-        ls = min(len(a), len(b))
-        l = int(l)
-        # Best bound over window lengths w <= ls: w = ls, or w = l when l < ls.
-        bound_ok = 200 * l >= threshold * (2 * ls) or (l < ls and 200 * l >= threshold * (ls + l))
-        if bound_ok:
+        if within_reach(int(l), min(map(len, pairs[k])), threshold):
             survivors.append(k)
     if survivors:
         best = partial_best([pairs[k] for k in survivors])
@@ -244,8 +250,14 @@ def keyword_partial_udf(keywords: Sequence[str], threshold: int):
     keys = list(keywords)
 
     def judge(values: list[str]) -> dict[str, int]:
-        ok = partial_at_least([(k, u) for u in values for k in keys], threshold).reshape(len(values), len(keys))
-        return dict(zip(values, np.where(ok.any(axis=1), ok.argmax(axis=1), -1).tolist()))
+        # A keyword that occurs in a value as it is leaves only those before it to score.
+        first = {u: next((i for i, k in enumerate(keys) if k in u), len(keys)) for u in values}
+        tried = [(i, u) for u in values for i in range(first[u])]
+        near = partial_at_least([(keys[i], u) for i, u in tried], threshold)
+        for at in np.flatnonzero(near):
+            i, u = tried[at]
+            first[u] = min(first[u], i)
+        return {u: i if i < len(keys) else -1 for u, i in first.items()}
 
     results = remembered(judge)
 
@@ -311,13 +323,12 @@ def title_strip_udf(titles: Sequence[str], threshold: int = 90):
     tl = list(dict.fromkeys(titles))
 
     def judge(toks: list[str]) -> dict[str, bool]:
-        a = [t for t in toks for _ in tl]
-        b = [x for _ in toks for x in tl]
-        lcs = lcs_lengths(a, b)
-        la = np.fromiter((len(x) for x in a), dtype=np.int64, count=len(a))
-        lb = np.fromiter((len(x) for x in b), dtype=np.int64, count=len(b))
-        ok = ratio_ok(lcs, la, lb, threshold).reshape(len(toks), len(tl)).any(axis=1)
-        return dict(zip(toks, ok.tolist()))
+        # Only titles of a length that can reach the threshold are scored.
+        fits = {n: [x for x in tl if ratio_ok(min(n, len(x)), n, len(x), threshold)] for n in set(map(len, toks))}
+        pairs = [(t, x) for t in toks for x in fits[len(t)]]
+        lcs = lcs_lengths([t for t, _ in pairs], [x for _, x in pairs])
+        like = {t for (t, x), l in zip(pairs, lcs) if ratio_ok(l, len(t), len(x), threshold)}
+        return {t: t in like for t in toks}
 
     titles_among = remembered(judge)
 

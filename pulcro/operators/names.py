@@ -30,16 +30,11 @@ CASH_WORDS = ["EFEC", "EFECTIVO", "CONTADO"]
 
 
 def is_company(c: Column, threshold: int = 90) -> Column:
-    """True when the value ends with a legal suffix or has
-    ``partial >= threshold`` to one (even inside a name, so MARIA CRUZ
-    contains A C). Blank values give false; NULL gives NULL."""
-    w = company_form(c)
-    ends = F.lit(False)
-    for s in COMPANY_SUFFIXES:
-        ends = ends | w.endswith(s)
-    fuzzy = keyword_partial_udf(COMPANY_SUFFIXES, threshold)(F.when(~ends & (w != ""), w)) >= 0
-    return F.when(c.isNull(), F.lit(None)).when(w == "", F.lit(False)).otherwise(
-        ends | F.coalesce(fuzzy, F.lit(False)))
+    """True when the value has ``partial >= threshold`` to a legal suffix, at
+    its end or elsewhere (even inside a name, so MARIA CRUZ contains A C).
+    Blank values give false; NULL gives NULL."""
+    shortest_first = sorted(COMPANY_SUFFIXES, key=len)  # they occur within the others and decide most names
+    return keyword_partial_udf(shortest_first, threshold)(company_form(c)) >= 0
 
 
 def is_company_by_words(c: Column, threshold: int = 90) -> Column:

@@ -1,6 +1,11 @@
 import random
 
-from pulcro.functions.similarity import lcs_lengths, partial, remembered
+import pytest
+from pyspark.sql import functions as F
+
+from pulcro.functions import similarity
+from pulcro.functions.similarity import keyword_partial_udf, lcs_lengths, partial, partial_at_least, remembered, title_strip_udf
+from pulcro.operators.names import TITLES, is_company
 from tests import brute
 
 
@@ -40,3 +45,40 @@ def test_values_are_judged_once():
     assert results(["bb", "ccc"]).keys() >= {"bb", "ccc"}
     assert asked == ["a", "bb", "ccc"]
     assert results(["dddd", "bb"]) == {"dddd": 4, "bb": 2}  # full: forgets and starts anew
+
+
+def test_partial_at_least_matches_window_definition():
+    rng = random.Random(5)
+    pairs = list(zip(_words(rng, 600, "ABC ", 0, 12), _words(rng, 600, "ABC ", 0, 12)))
+    for t in (80, 90):
+        assert partial_at_least(pairs, t).tolist() == [brute.partial_ge(a, b, t) for a, b in pairs]
+
+
+@pytest.fixture
+def scored(monkeypatch):
+    """The pairs whose common subsequence is computed."""
+    pairs = []
+    monkeypatch.setattr(similarity, "lcs_lengths", lambda a, b: (pairs.extend(zip(a, b)), lcs_lengths(a, b))[1])
+    return pairs
+
+
+def test_hopeless_pairs_are_not_scored(scored):
+    # Too short to be near without being contained; too few letters in common.
+    assert not partial_at_least([("S C", "MARTINEZ LOPEZ"), ("S DE R L DE C V", "JUANITO HUMO")], 90).any()
+    assert title_strip_udf(TITLES).func(similarity.pd.Series(["GUADALUPE", "LIC GUADALUPE", None])).tolist() == [
+        "GUADALUPE", "GUADALUPE", None]
+    assert all(b == "LIC" or len(a) < 9 for a, b in scored)
+
+
+def test_first_keyword(spark):
+    rows = [(v,) for v in ("EFECTIVO", "PAGO EN EFECTIVO O TRANSF", "TRANSFERENCIA", "TRANSFERENCA", "CHEQUE", "", None)]
+    keys = ["TRANSFERENCIA", "TRANSF", "EFEC", "EFECTIVO"]
+    for v, i in spark.createDataFrame(rows, "v string").select("v", keyword_partial_udf(keys, 80)("v")).collect():
+        assert i == (None if v is None else next((n for n, k in enumerate(keys) if brute.partial_ge(k, v, 80)), -1)), v
+
+
+def test_companies(spark):
+    # Made-up names, blank and odd ones among them.
+    names = ["Obras Uno S.A. de C.V.", "Luz, S.C", "MARIA CRUZ", "Ana", "Gas\u00a0S de RL de CV", "SA", " ", "", ".", None]
+    for v, company in spark.createDataFrame([(n,) for n in names], "v string").select("v", is_company(F.col("v"))).collect():
+        assert company is (None if v is None else brute.is_company(v)), v
