@@ -53,9 +53,9 @@ class Ctx:
 class Rule:
     """One cleaning rule.
 
-    ``list_keys(raw)`` gives ``{key: (expr, lists)}``: normalized keys to be
-    scored against reject lists. ``code_keys(raw)`` gives
-    ``{key: (expr, catalog)}``: keys to be looked up in a name-to-code map
+    ``list_keys(raw)`` gives ``{key: (text, lists)}``: texts whose normalized
+    forms are the keys scored against reject lists. ``code_keys(raw)`` gives
+    ``{key: (text, catalog)}``: keys to be looked up in a name-to-code map
     (``alias_moneda`` or a code catalog), ``match_keys(raw)`` likewise keys to
     be matched to a catalog's entries. ``result(raw, ctx)`` is the clean
     value. ``audit(raw, ctx)`` is NULL or a struct
@@ -97,7 +97,7 @@ def _list_only(lista: str, out: Callable[[Column], Column] | None = None,
         return F.when(fired, _audit("reject_list", lista, ctx.hit("n", lista)))
 
     return Rule(name=f"list_{lista}", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), (lista,))}, audit=audit)
+                list_keys=lambda c: {"n": (c, (lista,))}, audit=audit)
 
 
 def _person_name(names: str = "nombre", company: Callable[[Column], Column] = is_company) -> Rule:
@@ -119,7 +119,7 @@ def _person_name(names: str = "nombre", company: Callable[[Column], Column] = is
         return F.when(fired, _audit("reject_list", lista, F.coalesce(hn, hd)))
 
     return Rule(name="person_name", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), (names, "domicilios"))}, audit=audit)
+                list_keys=lambda c: {"n": (c, (names, "domicilios"))}, audit=audit)
 
 
 def _person_name_draft() -> Rule:
@@ -128,7 +128,7 @@ def _person_name_draft() -> Rule:
         return F.when(hit | is_company(c), F.lit(None)).otherwise(c)
 
     return Rule(name="person_name_draft", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), ("domicilios",))})
+                list_keys=lambda c: {"n": (c, ("domicilios",))})
 
 
 def _code_rule(catalog: str) -> Rule:
@@ -136,9 +136,6 @@ def _code_rule(catalog: str) -> Rule:
     decimals; list hits give NULL; a catalog name gives its code; other text
     passes through normalized."""
 
-    def key(c):
-        return tx.norm(tx.extract_integer(c))
-
     def result(c, ctx):
         n = ctx.key("n")
         return (F.when(ctx.hit("n", "domicilios").isNotNull(), F.lit(None))
@@ -150,8 +147,8 @@ def _code_rule(catalog: str) -> Rule:
         return F.when(h.isNotNull(), _audit("reject_list", "domicilios", h))
 
     return Rule(name=f"code_{catalog}", dtype="string", result=result,
-                list_keys=lambda c: {"n": (key(c), ("domicilios",))},
-                code_keys=lambda c: {"n": (key(c), catalog)}, audit=audit)
+                list_keys=lambda c: {"n": (tx.extract_integer(c), ("domicilios",))},
+                code_keys=lambda c: {"n": (tx.extract_integer(c), catalog)}, audit=audit)
 
 
 def _currency() -> Rule:
@@ -159,12 +156,12 @@ def _currency() -> Rule:
         return F.when(ctx.key("cur") == "", F.lit(None)).otherwise(ctx.code("cur"))
 
     return Rule(name="currency", dtype="string", result=result,
-                code_keys=lambda c: {"cur": (tx.norm(c), "alias_moneda")})
+                code_keys=lambda c: {"cur": (c, "alias_moneda")})
 
 
 def _catalog_rule(catalog: str) -> Rule:
     return Rule(name=f"catalog_{catalog}", dtype="string",
-                result=lambda c, ctx: ctx.match("n"), match_keys=lambda c: {"n": (tx.norm(c), catalog)})
+                result=lambda c, ctx: ctx.match("n"), match_keys=lambda c: {"n": (c, catalog)})
 
 
 def _country() -> Rule:
@@ -179,8 +176,8 @@ def _country() -> Rule:
         return F.when(h.isNotNull(), _audit("reject_list", "domicilios", h))
 
     return Rule(name="country", dtype="string", result=result,
-                list_keys=lambda c: {"n": (tx.norm(c), ("domicilios",))},
-                match_keys=lambda c: {"n": (tx.norm(c), "paises")}, audit=audit)
+                list_keys=lambda c: {"n": (c, ("domicilios",))},
+                match_keys=lambda c: {"n": (c, "paises")}, audit=audit)
 
 
 def _year() -> Rule:
@@ -277,20 +274,23 @@ def prepare(df: DataFrame, routing: Sequence[tuple[str, str, str | Rule]], looku
     list_cols: list[tuple[str, tuple[str, ...]]] = []
     match_cols: list[tuple[str, str]] = []
     code_cols: list[tuple[str, str]] = []
-    adds = {}
+    texts: dict[str, Column] = {}
     for out, src, rule in resolved:
         pre = f"__{out}__"
         for keys, cols in ((rule.list_keys, list_cols), (rule.match_keys, match_cols), (rule.code_keys, code_cols)):
-            for k, (expr, against) in keys(F.col(src)).items():
-                adds[pre + k] = expr
+            for k, (text, against) in keys(F.col(src)).items():
+                texts[pre + k] = text
                 cols.append((pre + k, against))
-    if adds:
-        df = df.withColumns(adds)
     scored = [("", name) for name, _ in list_cols] + [(catalog, name) for name, catalog in match_cols]
     if scored:
-        # One scan: every key of a row that is scored, with the catalog it is for.
-        cells = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(name).alias("n")) for kind, name in scored])
-        keys = stored(df.select(F.inline(cells)).where(F.length("n") > 0).distinct(), "keys")
+        # One scan: every text of a row that is scored, with the catalog it is for.
+        # Cells repeat, so only different texts are normalized. The test for empty keys
+        # comes after storing them; Spark would move it, and normalizing, ahead of distinct().
+        cells = F.array(*[F.struct(F.lit(kind).alias("kind"), texts[name].alias("text")) for kind, name in scored])
+        different = df.select(F.inline(cells)).where("text is not null").distinct()
+        keys = stored(different.select("kind", tx.norm("text").alias("n")), "keys").where(F.length("n") > 0)
+    if texts:
+        df = df.withColumns({name: tx.norm(text) for name, text in texts.items()})
     if list_cols:
         lists = sorted({l for _, ls in list_cols for l in ls})
         hits = stored(hits_by_list(reject_hits(keys.where("kind = ''"), lookups.reject_lists, lists), lists), "list-hits")

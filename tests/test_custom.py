@@ -5,10 +5,12 @@ import datetime
 
 import pytest
 
+from pulcro.operators import rules
 from pulcro.operators.rules import REPAIRS, apply_rules, repaired_rule
 from pulcro.plans.cleaning import run_cleaning
 from pulcro.plans.custom import clean_custom_table, repair_changes
 from pulcro.plans.routing import AWARD, rule_for
+from pulcro.session import stored
 from pulcro.sources.tables import Lookups, load_alias_files, load_list_file
 
 # Made-up reject lists, aliases and cells for these tests.
@@ -105,3 +107,17 @@ def test_run_on_a_given_table(spark, lookups, tmp_path):
     statement = spark.read.text(paths["statements"]).first()[0]
     assert "monto_contrato_con_impuestos = 12500000.0, monto_minimo = NULL" in statement
     assert statement.startswith("UPDATE procedimientos_adj SET ejercicio = 2022, ") and "fecha_contrato = '2022-02-01'" in statement
+
+
+def test_only_different_texts_are_normalized_for_the_lists(spark, monkeypatch):
+    # Made-up cells: one listed text in several spellings, repeats, empty and missing ones.
+    kept = {}
+    monkeypatch.setattr(rules, "stored", lambda df, name: stored(kept.setdefault(name, df), name))
+    cells = ["Ninguno", " ninguno ", "NINGÚNO", "Obras Uno", "Obras Uno", "...", "", None]
+    lists = spark.createDataFrame([("razon_social", "NINGUNO")], "lista string, entry string")
+    rows = spark.createDataFrame(list(enumerate(cells)), "id long, name string")
+    clean = rules.apply_rules(rows, [("name", "name", "company")], Lookups(spark, reject_lists=lists), ["id"])
+    assert [r.name for r in clean.orderBy("id").collect()] == [None, None, None, "OBRAS UNO", "OBRAS UNO", "", "", None]
+    distinct = kept["keys"]._jdf.queryExecution().optimizedPlan()
+    assert distinct.nodeName() == "Aggregate" and "regexp_replace" in distinct.toString()
+    assert "regexp_replace" not in distinct.children().apply(0).toString()
